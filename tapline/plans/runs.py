@@ -105,3 +105,78 @@ def user_preview(spark: SparkSession, folder: str, user_id: int = LOAD_TEST_USER
 
 def user_activity(spark: SparkSession, folder: str, user_id: int = LOAD_TEST_USER) -> DataFrame:
     return profiling.user_activity(read_typed(spark, folder), user_id)
+
+
+# ------------------------------------------------------------ landed files
+
+def _landing(spark: SparkSession, folder: str):
+    from tapline.contracts import load_contracts
+    contracts = load_contracts(read_table(spark, folder, "schema_catalog"))
+    return (read_table(spark, folder, "landing_csv"), read_table(spark, folder, "landing_json"),
+            contracts)
+
+
+def _csv_contract(contracts):
+    return next(c for c in contracts.values() if c.format == "csv")
+
+
+def raw_report_csv(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.operators import quality
+    landing_csv, _, contracts = _landing(spark, folder)
+    return quality.raw_report_csv(landing_csv, _csv_contract(contracts)).select(
+        "file", "rows", "source_columns", "missing_columns", "new_columns", "wrong_types", "ok")
+
+
+def raw_report_ndjson(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.operators import quality
+    _, landing_json, contracts = _landing(spark, folder)
+    return quality.raw_report_ndjson(landing_json, contracts).select(
+        "dataset", "file", "rows", "source_columns", "missing_columns", "new_columns",
+        "wrong_types", "ok")
+
+
+def csv_type_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.operators import quality
+    landing_csv, _, contracts = _landing(spark, folder)
+    return quality.csv_type_audit(landing_csv, _csv_contract(contracts))
+
+
+def ndjson_type_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.operators import quality
+    _, landing_json, contracts = _landing(spark, folder)
+    return quality.ndjson_type_audit(landing_json, contracts)
+
+
+def ndjson_line_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.operators import quality
+    return quality.ndjson_line_audit(read_table(spark, folder, "landing_json"))
+
+
+def raw_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw report of every landed file, without writing."""
+    from tapline.operators import quality
+    landing_csv, landing_json, contracts = _landing(spark, folder)
+    return quality.raw_validation_run(landing_csv, landing_json, contracts)
+
+
+def validation_policy(spark: SparkSession, folder: str, strict: bool = True,
+                      allow_new_columns: bool | None = None) -> DataFrame:
+    from tapline.operators import quality
+    _, _, contracts = _landing(spark, folder)
+    return quality.apply_policy(raw_reports(spark, folder), contracts, strict, allow_new_columns)
+
+
+def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.operators import quality
+    return quality.validation_summary(raw_reports(spark, folder))
+
+
+def quality_history(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.operators import quality
+    return quality.quality_history(quality.validation_summary(raw_reports(spark, folder)))
+
+
+def dataset_raw_report(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.operators import quality
+    _, _, contracts = _landing(spark, folder)
+    return quality.dataset_raw_report(raw_reports(spark, folder), contracts)
