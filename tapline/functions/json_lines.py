@@ -2,19 +2,22 @@
 
 A line is trimmed and read as one JSON value that also admits bare NaN,
 Infinity and -Infinity; trailing text, single quotes and other extensions make
-it malformed.  The result says whether the line is blank, malformed, a
-non-object value or an object, and for an object lists its top-level entries
+it malformed.  The facts say whether the line is blank, malformed, a
+non-object value or an object, and for an object list its top-level entries
 ``(key, kind, text)`` with the last value of a repeated key winning.
 
 ``kind`` is null, string, boolean, integer (a JSON number written without
 fraction or exponent), number, object or array.  ``text`` is the decoded
 string for strings and the literal text for numbers, so ``1.0`` is told apart
 from ``1``.
+
+The facts are added in stages (``with_json_facts``) so each parse is computed
+once per line and then referenced, never re-evaluated inside a lambda.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapline.functions.text import strip_ws
@@ -43,41 +46,56 @@ def _variant_kind(v: Column, text: Column) -> Column:
             .otherwise(F.lit("number")))
 
 
-def json_line_facts(line: Column) -> Column:
-    """struct<status string, entries array<struct<key, kind, text>>>."""
-    t = strip_ws(line)
+def with_json_facts(df: DataFrame, line: str, status: str = "status",
+                    entries: str = "entries") -> DataFrame:
+    """Add ``status`` and ``entries`` columns describing the JSON text in
+    column ``line`` (see the module docstring)."""
+    tmp = [f"__{entries}_{k}" for k in ("t", "objs", "zipped")]
+    t, objs, zipped = (F.col(c) for c in tmp)
+    df = df.withColumn(tmp[0], strip_ws(F.col(line)))
     wrapped = F.concat(F.lit("["), t, F.lit("]"))
-    # One parse for the common case: exactly one object on the line.  Wrapping
-    # in brackets rejects trailing text, which a bare parse would ignore.
-    as_objects = F.from_json(wrapped, "array<map<string,string>>", JSON_OPTIONS)
-    is_object = (as_objects.isNotNull() & (F.size(as_objects) == 1)
-                 & F.get(as_objects, 0).isNotNull())
+    # Wrapping in brackets rejects trailing text, which a bare parse ignores.
+    df = df.withColumn(tmp[1], F.from_json(wrapped, "array<map<string,string>>", JSON_OPTIONS))
+    is_object = objs.isNotNull() & (F.size(objs) == 1) & F.get(objs, 0).isNotNull()
     # Only lines that are not a single object pay for the second parse.
     as_values = F.from_json(wrapped, "array<string>", JSON_OPTIONS)
-    status = (F.when(t == "", F.lit("blank"))
-              .when(is_object, F.lit("object"))
-              .when(as_values.isNotNull() & (F.size(as_values) == 1),
-                    F.lit("not_object"))
-              .otherwise(F.lit("malformed")))
-    texts = F.map_entries(F.get(as_objects, 0))
-    kinds = F.map_entries(
-        F.get(F.from_json(wrapped, "array<map<string,variant>>", JSON_OPTIONS), 0))
-    zipped = F.zip_with(
-        texts, kinds,
-        lambda a, b: F.struct(a["key"].alias("key"),
-                              _variant_kind(b["value"], a["value"]).alias("kind"),
-                              a["value"].alias("text")))
+    df = df.withColumn(status, F.when(t == "", F.lit("blank"))
+                       .when(is_object, F.lit("object"))
+                       .when(as_values.isNotNull() & (F.size(as_values) == 1), F.lit("not_object"))
+                       .otherwise(F.lit("malformed")))
+    kinds = F.map_entries(F.get(F.from_json(wrapped, "array<map<string,variant>>", JSON_OPTIONS), 0))
+    texts = F.map_entries(F.get(objs, 0))
+    df = df.withColumn(tmp[2], F.when(
+        F.col(status) == "object",
+        F.zip_with(texts, kinds, lambda a, b: F.struct(
+            a["key"].alias("key"), _variant_kind(b["value"], a["value"]).alias("kind"),
+            a["value"].alias("text")))))
     # A repeated key keeps its last value: drop an entry when a later one has
     # the same key.
-    last_wins = F.filter(
-        zipped,
-        lambda e, i: ~F.exists(F.slice(zipped, i + 2, F.greatest(F.size(zipped) - i - 1, F.lit(0))),
-                               lambda o: o["key"] == e["key"]))
-    entries = F.when(status == "object", last_wins).otherwise(
-        F.lit(None).cast(ENTRY_TYPE))
-    return F.struct(status.alias("status"), entries.alias("entries"))
+    keys = F.transform(zipped, lambda e: e["key"])
+    n = F.size(zipped)
+    last_wins = F.filter(zipped, lambda e, i: ~F.exists(
+        F.slice(keys, i + 2, F.greatest(n - i - 1, F.lit(0))), lambda k: k == e["key"]))
+    df = df.withColumn(entries, F.when(F.col(status) == "object", last_wins)
+                       .otherwise(F.lit(None).cast(ENTRY_TYPE)))
+    return df.drop(*tmp)
 
 
 def entry_of(entries: Column, key: str) -> Column:
     """The entry struct for ``key`` (null when the key is absent)."""
     return F.get(F.filter(entries, lambda e: e["key"] == F.lit(key)), 0)
+
+
+def nested_column(key: str) -> str:
+    """Name of the column holding the entries of the object under ``key``."""
+    return f"{key}__entries"
+
+
+def with_nested_facts(df: DataFrame, key: str, entries: str = "entries") -> DataFrame:
+    """Add ``nested_column(key)``: the entries of the JSON object stored under
+    top-level ``key`` (null when absent, null or not an object)."""
+    text_col, status_col = f"__{key}_text", f"__{key}_status"
+    e = entry_of(F.col(entries), key)
+    df = df.withColumn(text_col, F.when(e["kind"] == "object", e["text"]))
+    df = with_json_facts(df, text_col, status=status_col, entries=nested_column(key))
+    return df.drop(text_col, status_col)

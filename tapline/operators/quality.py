@@ -149,8 +149,8 @@ def ndjson_file_counts(landing_json: DataFrame, contracts: dict[str, Contract])
         F.count_if(status == "not_object").alias("not_object"),
         F.count_if(status == "object").alias("objects"),
         *[F.count_if(cond).alias(f"i{k}") for k, (_, cond) in enumerate(checks)])
-    keys = (lines.where(status == "object")
-            .select("file", F.explode(F.col("entries.key")).alias("key"))
+    keys = (lines
+            .select("file", F.explode(F.transform("entries", lambda e: e["key"])).alias("key"))
             .distinct()
             .groupBy("file").agg(F.array_sort(F.collect_list("key")).alias("keys")))
     bad = F.array(*[F.struct(F.lit(name).alias("name"), F.col(f"i{k}").alias("invalid"))

@@ -180,3 +180,176 @@ def dataset_raw_report(spark: SparkSession, folder: str) -> DataFrame:
     from tapline.operators import quality
     _, _, contracts = _landing(spark, folder)
     return quality.dataset_raw_report(raw_reports(spark, folder), contracts)
+
+
+def raw_validation_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one raw report per landed file (replacing that file's earlier
+    report) and return the reports read back."""
+    from tapline.plans import pipeline
+    landing = pipeline.Landing(*_landing(spark, folder))
+    root = output_root(spark)
+    parts = [pipeline.dataset_reports(landing, c) for c in landing.contracts.values()]
+    reports = parts[0]
+    for p in parts[1:]:
+        reports = reports.unionByName(p)
+    path = pipeline.write_raw_reports(reports, root)
+    from pyspark.sql import functions as F
+    files = landing.csv.select("file").unionByName(landing.json.select("file")).distinct()
+    stored = spark.read.schema(
+        "file string, rows bigint, source_columns array<string>, missing_columns array<string>, "
+        "new_columns array<string>, wrong_types array<string>, ok boolean, "
+        "expected_schema map<string,string>, dataset string, landing_day date").json(path)
+    return (stored.join(files, "file", "left_semi")
+            .select("dataset", "file", "landing_day", "rows", "source_columns",
+                    "missing_columns", "new_columns", "wrong_types", "ok")
+            .withColumn("landing_day", F.col("landing_day").cast("date")))
+
+
+def column_history(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.operators import landing_views
+    return landing_views.column_history(read_table(spark, folder, "landing_csv"),
+                                        read_table(spark, folder, "landing_json"))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.operators import landing_views
+    return landing_views.late_arrivals(read_table(spark, folder, "landing_csv"),
+                                       read_table(spark, folder, "landing_json"))
+
+
+def csv_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.operators import landing_views
+    return landing_views.csv_tokens(read_table(spark, folder, "landing_csv"))
+
+
+def csv_token_type_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.operators import landing_views
+    return landing_views.csv_token_type_matrix(read_table(spark, folder, "landing_csv"))
+
+
+def ndjson_token_type_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.operators import landing_views
+    return landing_views.ndjson_token_type_matrix(read_table(spark, folder, "landing_json"))
+
+
+def contract_check(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.operators import landing_views
+    return landing_views.contract_check(read_table(spark, folder, "schema_catalog"))
+
+
+def _ok_files(reports: DataFrame) -> DataFrame:
+    from pyspark.sql import functions as F
+    return reports.where(F.col("ok")).select("file")
+
+
+def csv_typed_scan(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.operators import quality
+    from tapline.sources.typed_landing import csv_typed
+    landing_csv, _, contracts = _landing(spark, folder)
+    c = _csv_contract(contracts)
+    return csv_typed(landing_csv, c, _ok_files(quality.raw_report_csv(landing_csv, c)))
+
+
+def ndjson_typed_scan(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.operators import quality
+    from tapline.sources.typed_landing import ndjson_typed
+    _, landing_json, contracts = _landing(spark, folder)
+    ok = _ok_files(quality.raw_report_ndjson(landing_json, contracts))
+    parts = [ndjson_typed(landing_json, c, ok) for c in contracts.values() if c.is_events]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def ndjson_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Sort non-blank NDJSON lines into loaded and quarantined; write the
+    quarantined lines with reason and text, and the loaded ones typed."""
+    from tapline.plans import ingest
+    _, landing_json, contracts = _landing(spark, folder)
+    return ingest.quarantine_ndjson(landing_json, contracts, output_root(spark))
+
+
+def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Sort CSV data lines into loaded and quarantined, writing both."""
+    from tapline.plans import ingest
+    landing_csv, _, contracts = _landing(spark, folder)
+    return ingest.quarantine_csv(landing_csv, _csv_contract(contracts), output_root(spark))
+
+
+def flat_report(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.plans import checks
+    return checks.flat_report(spark, *_landing(spark, folder), output_root(spark))
+
+
+def flat_report_generic(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.plans import checks
+    return checks.flat_report_generic(spark, *_landing(spark, folder))
+
+
+def read_error_report(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.plans import checks
+    return checks.read_error_report(spark, *_landing(spark, folder), output_root(spark))
+
+
+def gated_load(spark: SparkSession, folder: str, first: dt.date | None = None,
+               last: dt.date | None = None) -> DataFrame:
+    """Prepared rows of all datasets, or no rows when a dataset fails its gate
+    (the failure is in the written reports and in ``last_failure``)."""
+    from tapline.plans import pipeline
+    landing = pipeline.Landing(*_landing(spark, folder))
+    try:
+        return pipeline.gated_load(spark, landing, output_root(spark), first, last)
+    except pipeline.GateFailure as failure:
+        _record_failure(spark, failure)
+        return spark.createDataFrame([], pipeline.PREPARED_SCHEMA)
+
+
+def end_to_end_run(spark: SparkSession, folder: str, first: dt.date | None = None,
+                   last: dt.date | None = None) -> DataFrame:
+    """Exported feature rows of the landed files, or no rows (and no export)
+    when a stage fails."""
+    from tapline.plans import pipeline
+    landing = pipeline.Landing(*_landing(spark, folder))
+    try:
+        return pipeline.end_to_end(spark, landing, output_root(spark), first, last)
+    except pipeline.GateFailure as failure:
+        _record_failure(spark, failure)
+        return spark.createDataFrame([], pipeline.FEATURE_SCHEMA)
+
+
+def _record_failure(spark: SparkSession, failure) -> None:
+    """Keep the last failure where callers of a DataFrame-returning job can
+    find it: a one-row status file beside the reports."""
+    spark.createDataFrame([(failure.dataset, failure.stage, failure.report, str(failure))],
+                          "dataset string, stage string, report string, message string") \
+        .write.mode("overwrite").json(f"{output_root(spark)}/last_failure")
+
+
+def feature_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write weekly features as CSV and Parquet; return the row count."""
+    from pyspark.sql import functions as F
+
+    from tapline.plans import pipeline
+    stored = pipeline.export_features(features.weekly_features(read_typed(spark, folder)),
+                                      f"{output_root(spark)}/feature_export")
+    return stored.agg(F.count(F.lit(1)).alias("rows"))
+
+
+def dated_export(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Store weekly features under a run date (today by default)."""
+    from tapline.plans import pipeline
+    return pipeline.dated_export(features.weekly_features(read_typed(spark, folder)),
+                                 f"{output_root(spark)}/dated_export",
+                                 run_date or dt.date.today())
+
+
+def scheduled_rerun(spark: SparkSession, folder: str, retries: int = 1) -> DataFrame:
+    """One scheduled run: recompute the features from all current rows, export
+    both formats (replacing any partial output), retry once after a failure."""
+    from tapline.plans import pipeline
+
+    def job():
+        return pipeline.export_features(features.weekly_features(read_typed(spark, folder)),
+                                        f"{output_root(spark)}/scheduled")
+    return pipeline.with_retry(job, retries)

@@ -17,7 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapline.functions.csv_fields import split_csv_line
-from tapline.functions.json_lines import json_line_facts
+from tapline.functions.json_lines import with_json_facts
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the scan yields
+    fewer splits than cores (a small landing table is one Parquet row group).
+    Parsing lines is CPU-bound, so the shuffle pays for itself then; a large
+    table already has many splits and is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def landing_day(file: Column) -> Column:
@@ -46,11 +57,8 @@ def json_lines(landing_json: DataFrame) -> DataFrame:
     """line_id, dataset, file, line_no, landing_day, line, status, entries.
 
     ``status`` is blank, malformed, not_object or object; ``entries`` lists the
-    top-level (key, kind, text) of object lines (see ``json_line_facts``).
+    top-level (key, kind, text) of object lines (see ``with_json_facts``).
     """
-    facts = json_line_facts(F.col("line"))
-    return (landing_json.select("line_id", "dataset", "file", "line_no", "line",
-                                landing_day(F.col("file")).alias("landing_day"),
-                                facts.alias("f"))
-            .select("line_id", "dataset", "file", "line_no", "landing_day", "line",
-                    F.col("f.status").alias("status"), F.col("f.entries").alias("entries")))
+    lines = spread(landing_json).select("line_id", "dataset", "file", "line_no", "line",
+                                        landing_day(F.col("file")).alias("landing_day"))
+    return with_json_facts(lines, "line")
