@@ -353,3 +353,23 @@ def scheduled_rerun(spark: SparkSession, folder: str, retries: int = 1) -> DataF
         return pipeline.export_features(features.weekly_features(read_typed(spark, folder)),
                                         f"{output_root(spark)}/scheduled")
     return pipeline.with_retry(job, retries)
+
+
+def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.operators import approx
+    return approx.approx_distinct_users(read_typed(spark, folder))
+
+
+def approx_top_users(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.operators import approx
+    return approx.approx_top_users(read_typed(spark, folder))
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.operators import approx
+    return approx.approx_amount_quantiles(read_table(spark, folder, "pays"))
+
+
+def click_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.operators import propensity
+    return propensity.click_propensity(read_typed(spark, folder))
