@@ -373,3 +373,28 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def click_propensity(spark: SparkSession, folder: str) -> DataFrame:
     from tapline.operators import propensity
     return propensity.click_propensity(read_typed(spark, folder))
+
+
+def streaming_weekly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.streaming import jobs
+    return jobs.streaming_weekly_counts(spark, folder)
+
+
+def streaming_offer_week_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.streaming import jobs
+    return jobs.streaming_offer_week_summary(spark, folder)
+
+
+def streaming_weekly_features(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.streaming import jobs
+    return jobs.streaming_weekly_features(spark, folder)
+
+
+def streaming_raw_validation(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.streaming import jobs
+    return jobs.streaming_raw_validation(spark, folder)
+
+
+def streaming_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from tapline.streaming import jobs
+    return jobs.streaming_ingest(spark, folder)
