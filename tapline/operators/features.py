@@ -103,8 +103,12 @@ def _history_counts(tables: dict[str, DataFrame],
         return spark.createDataFrame(
             [], f"anchor date, user_id bigint, value_prop string, v bigint, t bigint, "
                 f"p bigint, amount decimal(38,6)")
+    all_anchors = {a for m in mapping.values() for lst in m.values() for a in lst}
+    # With one anchor the aggregate is keyed by (user_id, value_prop) only, so
+    # its hash partitioning is reused by the join that follows (no reshuffle).
+    keys = KEYS if len(all_anchors) == 1 else ["anchor", *KEYS]
     return (reduce(DataFrame.unionByName, parts)
-            .groupBy("anchor", "user_id", "value_prop")
+            .groupBy(*keys)
             .agg(F.sum("v").alias("v"), F.sum("t").alias("t"), F.sum("p").alias("p"),
                  F.sum("amount").alias("amount")))
 
@@ -124,7 +128,8 @@ def _attach(latest: DataFrame, hist: DataFrame, extra: list[str]) -> DataFrame:
                          amount.cast("bigint").alias("total_pagos"))
 
     has_key = F.col("user_id").isNotNull() & F.col("value_prop").isNotNull()
-    keyed = latest.where(has_key).join(hist, ["anchor", *KEYS], "left")
+    on = ["anchor", *KEYS] if "anchor" in hist.columns else KEYS
+    keyed = latest.where(has_key).join(hist, on, "left")
     unkeyed = latest.where(~has_key)
     return finish(keyed, True).unionByName(finish(unkeyed, False))
 
