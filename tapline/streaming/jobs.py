@@ -14,7 +14,7 @@ Two patterns are used:
 
 from __future__ import annotations
 
-from functools import reduce
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +24,11 @@ from tapline.sources.tables import DATE_COLUMN, TYPED_TABLES, activity
 from tapline.session import checkpoint_dir
 
 
-def _root(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_dir(spark)}/tapline-streams/{name}"
+def _root(spark: SparkSession, name: str, folder: str) -> str:
+    """State and outputs of one streaming job over one input folder: a job
+    resumes only from its own progress on the same input."""
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_dir(spark)}/tapline-streams/{name}/{key}"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -63,7 +66,7 @@ def _publish_complete(grain: DataFrame, out: str, checkpoint: str):
 def streaming_weekly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, distinct users and distinct days per table and week, kept
     current as rows stream in (late rows update their week)."""
-    root = _root(spark, "weekly_counts")
+    root = _root(spark, "weekly_counts", folder)
     rows = stream_activity(spark, folder)
     grain = (rows.groupBy("table_name", week_start(F.col("day")).alias("week_start"),
                           "user_id", "day")
@@ -79,7 +82,7 @@ def streaming_weekly_counts(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_offer_week_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per offer text and week: volumes, reached users, spend and tap rate,
     kept current as rows stream in."""
-    root = _root(spark, "offer_week_summary")
+    root = _root(spark, "offer_week_summary", folder)
     rows = stream_activity(spark, folder).where(F.col("day").isNotNull())
     grain = (rows.groupBy("value_prop", week_start(F.col("day")).alias("week_start"),
                           "table_name", "user_id")
@@ -118,7 +121,7 @@ def streaming_weekly_features(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly feature table, replaced whenever a micro-batch brings rows."""
     from tapline.operators.features import weekly_features
     from tapline.sources import sinks
-    root = _root(spark, "weekly_features")
+    root = _root(spark, "weekly_features", folder)
     store, published = f"{root}/rows", f"{root}/features"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
@@ -144,7 +147,7 @@ def streaming_raw_validation(spark: SparkSession, folder: str) -> DataFrame:
     from tapline.operators import quality
     from tapline.sources.tables import read_table
     contracts = load_contracts(read_table(spark, folder, "schema_catalog"))
-    root = _root(spark, "raw_validation")
+    root = _root(spark, "raw_validation", folder)
     reports = f"{root}/reports"
     bucket = F.pmod(F.hash("file"), F.lit(REPORT_BUCKETS))
 
@@ -188,7 +191,7 @@ def streaming_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from tapline.sources.tables import read_table
     contracts = load_contracts(read_table(spark, folder, "schema_catalog"))
     csv_contract = next(c for c in contracts.values() if c.format == "csv")
-    root = _root(spark, "ingest")
+    root = _root(spark, "ingest", folder)
     out, quarantine, csv_store = f"{root}/loaded", f"{root}/quarantine", f"{root}/csv_lines"
 
     def write_out(rows: DataFrame, bad: DataFrame, kind: str, batch_id: int) -> None:
