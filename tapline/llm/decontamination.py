@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapline.llm.hash_bitmap import hash_bitmap, may_contain
 from tapline.llm.shared_tables import store
 from tapline.llm.word_hashes import ALPHANUMERIC, Words, split_words
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
-BITMAP_BITS = 22  # half a megabyte, for any number of items
 
 
 def _body(words: Words, first: int, last: int) -> bytes:
@@ -44,23 +44,16 @@ def _item_windows(size: int):
 
 
 def _bitmaps(shingles: DataFrame) -> dict[int, np.ndarray]:
-    """For each shingle width, a bitmap over the top bits of the shingles (columns words, shingle)."""
-    slot = F.shiftrightunsigned("shingle", 64 - BITMAP_BITS)
-    bits = (shingles.groupBy(F.least("words", F.lit(SHINGLE_WORDS)).alias("width"), F.shiftright(slot, 5).alias("cell"))
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(shingle, {64 - BITMAP_BITS}) % 32 as int))"))
-                 .alias("bits")).toArrow())
-    out = {}
-    for width, cell, value in zip(*(bits[c].to_pylist() for c in ("width", "cell", "bits"))):
-        out.setdefault(width, np.zeros(1 << (BITMAP_BITS - 5), np.uint32))[cell] = value
-    return out
+    """A filter of the shingles (columns words, shingle) for each width that occurs."""
+    width = F.least("words", F.lit(SHINGLE_WORDS))
+    widths = [row[0] for row in shingles.select(width).distinct().collect()]
+    return {w: hash_bitmap(shingles.where(width == w).select(F.col("shingle").alias("hash"))) for w in widths}
 
 
 def _hits(words: Words, width: int, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word positions whose shingle may be in the bitmap, and the shingles."""
     shingles, whole = words.shingles(width)
-    slot = shingles >> np.uint64(64 - BITMAP_BITS)
-    bit = (bitmap[(slot >> np.uint64(5)).astype(np.int64)] >> (slot % np.uint64(32)).astype(np.uint32)) & np.uint32(1)
-    hit = np.flatnonzero(whole & (bit == 1))
+    hit = np.flatnonzero(whole & may_contain(bitmap, shingles))
     return hit, shingles[hit].view(np.int64)
 
 

@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapline.llm.components import connected_components
+from tapline.llm.hash_bitmap import hash_bitmap, may_contain
 from tapline.llm.shared_tables import store
 from tapline.llm.word_hashes import SPACE_SEPARATED, Words, split_words
 
-BITMAP_BYTES = 128
+BITMAP_BYTES = 256
 LEAF, FANOUT = 8, 4
 WIDESPREAD = 1000  # n-grams in more than one of so many documents come last in the order
 TREE_ROWS = 2000  # sets in one tree; larger buckets are cut into blocks that meet pairwise
@@ -110,12 +111,15 @@ def _neighbours(percent: int):
     return chain
 
 
-def _set_of(width: int):
-    def ngrams(text: pa.Array) -> pa.Array:
-        out = []
-        for words in split_words(text, SPACE_SEPARATED):
+def _set_of(width: int, wanted: np.ndarray):
+    """The set of each text whose id passes the filter, else null."""
+    def ngrams(id_hash: pa.Array, text: pa.Array) -> pa.Array:
+        out: list[bytes | None] = [None] * len(text)
+        rows = np.flatnonzero(may_contain(wanted, np.asarray(id_hash).view(np.uint64)))
+        for words in split_words(text.take(pa.array(rows)), SPACE_SEPARATED):
             values, bounds = _ngrams(words, width)
-            out += [np.unique(values[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+            for row, a, b in zip(rows[words.first_row:].tolist(), bounds[:-1], bounds[1:]):
+                out[row] = np.unique(values[a:b]).tobytes()
         return pa.array(out, pa.binary())
     return ngrams
 
@@ -133,10 +137,26 @@ def _reaches(percent: int):
     return reaches
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets reach the threshold."""
-    both = (pairs.join(sets.select(F.col("rep").alias("a"), F.col("ngrams").alias("left")), "a")
-            .join(sets.select(F.col("rep").alias("b"), F.col("ngrams").alias("right")), "b"))
+def _may_reach(percent: int):
+    """Whether sizes and bitmaps leave room for the threshold."""
+    def may_reach(n: pa.Array, bits: pa.Array, other_n: pa.Array, other_bits: pa.Array) -> pa.Array:
+        n, m = np.asarray(n), np.asarray(other_n)
+        x, y = (np.frombuffer(b"".join(b.to_pylist()), np.uint64).reshape(len(n), -1) for b in (bits, other_bits))
+        spare = np.minimum(n - np.bitwise_count(x).sum(axis=1), m - np.bitwise_count(y).sum(axis=1))
+        most = np.bitwise_count(x & y).sum(axis=1) + spare
+        return pa.array(most * (100 + percent) >= percent * (n + m))
+    return may_reach
+
+
+def _links(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of document ids whose full sets reach the threshold."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    wanted = hash_bitmap(ids.select(F.xxhash64("id").alias("hash")))
+    sets = store(documents.where("doc_id is not null")
+                 .select("doc_id", F.arrow_udf(_set_of(width, wanted), "binary")(F.xxhash64("doc_id"), "text").alias("ngrams"))
+                 .where("ngrams is not null"))
+    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("ngrams").alias("left")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("ngrams").alias("right")), "b"))
     return store(both.where(F.arrow_udf(_reaches(percent), "boolean")("left", "right")).select("a", "b"))
 
 
@@ -256,15 +276,15 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     shared = store(reps.select("rep", "n", F.explode("leading").alias("ngram")).select("ngram", "n", "rep")
                    .repartitionByRange("ngram", "n", "rep").sortWithinPartitions("ngram", "n", "rep")
                    .mapInArrow(_neighbours(percent), "ngram bigint, n bigint, rep bigint, before bigint"))
-    live = shared.select("rep").distinct()
-    texts = documents.select(F.col("doc_id").alias("rep"), "text").join(live, "rep", "left_semi")
-    sets = store(texts.select("rep", F.arrow_udf(_set_of(width), "binary")("text").alias("ngrams"))
-                 .dropDuplicates(["rep", "ngrams"]))
-    chained = shared.where("before is not null and before != rep").select(
-        F.least("before", "rep").alias("a"), F.greatest("before", "rep").alias("b")).distinct()
-    links = _links(chained, sets, percent)
+    sizes = reps.select("rep", "n", "bits")
+    chained = store(
+        shared.where("before is not null and before != rep")
+        .select(F.least("before", "rep").alias("a"), F.greatest("before", "rep").alias("b")).distinct()
+        .join(sizes.toDF("a", "n", "bits"), "a").join(sizes.toDF("b", "other_n", "other_bits"), "b")
+        .where(F.arrow_udf(_may_reach(percent), "boolean")("n", "bits", "other_n", "other_bits")).select("a", "b"))
+    links = _links(chained, documents, width, percent)
     groups = connected_components(links)
-    more = _links(_remaining_pairs(shared, reps, groups, percent), sets, percent)
+    more = _links(store(_remaining_pairs(shared, reps, groups, percent)), documents, width, percent)
     groups = store(connected_components(links.union(more)).select(F.col("node").alias("rep"), "component"))
 
     named = store(classes.join(groups, "rep", "left").select(*key, F.coalesce("component", "rep").alias("component")))
