@@ -28,6 +28,7 @@ from tapline.llm.word_hashes import SPACE_SEPARATED, Words, split_words
 BITMAP_BYTES = 256
 LEAF, FANOUT = 8, 4
 WIDESPREAD = 1000  # n-grams in more than one of so many documents come last in the order
+COUNTED_AT_ONCE = 4_000_000  # n-grams counted together when looking for widespread ones
 TREE_ROWS = 2000  # sets in one tree; larger buckets are cut into blocks that meet pairwise
 
 
@@ -44,12 +45,20 @@ def _ngrams(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _common_ngrams(width: int):
+    def often(parts: list[np.ndarray]) -> pa.RecordBatch:
+        ngrams, counts = np.unique(np.concatenate(parts), return_counts=True)
+        keep = counts >= 4
+        return pa.record_batch({"ngram": ngrams[keep].view(np.int64), "n": counts[keep].astype(np.int64)})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [np.zeros(0, np.uint64)]
         for batch in batches:
-            parts = [_ngrams(w, width)[0] for w in split_words(batch["text"], SPACE_SEPARATED)]
-            ngrams, counts = np.unique(np.concatenate(parts) if parts else np.zeros(0, np.uint64), return_counts=True)
-            often = counts >= max(4, batch.num_rows // (2 * WIDESPREAD))
-            yield pa.record_batch({"ngram": ngrams[often].view(np.int64), "n": counts[often].astype(np.int64)})
+            for words in split_words(batch["text"], SPACE_SEPARATED):
+                parts.append(_ngrams(words, width)[0])
+                if sum(map(len, parts)) > COUNTED_AT_ONCE:
+                    yield often(parts)
+                    parts = parts[:1]
+        yield often(parts)
     return count
 
 
@@ -58,11 +67,11 @@ def _widespread(documents: DataFrame, width: int) -> np.ndarray:
 
     Their number is at most ``WIDESPREAD`` times the mean length of a text.  The
     order they define only has to be the same for all documents, so counting
-    those that are frequent in some batch is enough.
+    those that repeat within a few thousand texts is enough.
     """
     n = documents.count()
-    often = (documents.select("text").mapInArrow(_common_ngrams(width), "ngram bigint, n bigint")
-             .groupBy("ngram").agg(F.sum("n").alias("n")).where(F.col("n") >= max(8, n / WIDESPREAD)))
+    counted = store(documents.select("text").mapInArrow(_common_ngrams(width), "ngram bigint, n bigint"))
+    often = counted.groupBy("ngram").agg(F.sum("n").alias("n")).where(F.col("n") >= max(8, n / WIDESPREAD))
     return np.sort(np.asarray(often.toArrow()["ngram"], np.int64).view(np.uint64))
 
 

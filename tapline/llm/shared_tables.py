@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame
 from tapline.session import checkpoint_dir
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_IN_BATCH = 2000
+
+
 def store(df: DataFrame) -> DataFrame:
     """Write ``df`` under ``spark.checkpoint.dir`` and read it back.
 
@@ -17,5 +21,12 @@ def store(df: DataFrame) -> DataFrame:
     owner of that folder clears it.
     """
     path = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    usual = spark.conf.get(BATCH_ROWS)
+    # Long texts make Arrow batches of the usual 10,000 rows too large for Python workers.
+    spark.conf.set(BATCH_ROWS, str(min(int(usual), TEXTS_IN_BATCH)))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, usual)
+    return spark.read.schema(df.schema).parquet(path)
