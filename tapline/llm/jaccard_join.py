@@ -121,15 +121,18 @@ def _neighbours(percent: int):
 
 
 def _set_of(width: int, wanted: np.ndarray):
-    """The set of each text whose id passes the filter, else null."""
+    """The set, and a bitmap of its size, of each text whose id passes the filter, else null."""
     def ngrams(id_hash: pa.Array, text: pa.Array) -> pa.Array:
-        out: list[bytes | None] = [None] * len(text)
+        out: list[dict | None] = [None] * len(text)
         rows = np.flatnonzero(may_contain(wanted, np.asarray(id_hash).view(np.uint64)))
         for words in split_words(text.take(pa.array(rows)), SPACE_SEPARATED):
             values, bounds = _ngrams(words, width)
             for row, a, b in zip(rows[words.first_row:].tolist(), bounds[:-1], bounds[1:]):
-                out[row] = np.unique(values[a:b]).tobytes()
-        return pa.array(out, pa.binary())
+                own = np.unique(values[a:b])
+                bits = np.zeros(1 << max(6, int(8 * len(own) - 1).bit_length()), np.uint8)
+                bits[(own % np.uint64(len(bits))).astype(np.int64)] = 1
+                out[row] = {"bitmap": np.packbits(bits, bitorder="little").tobytes(), "ngrams": own.tobytes()}
+        return pa.array(out, pa.struct([("bitmap", pa.binary()), ("ngrams", pa.binary())]))
     return ngrams
 
 
@@ -146,6 +149,20 @@ def _reaches(percent: int):
     return reaches
 
 
+def _bitmaps_reach(percent: int):
+    """As for sets, with the largest overlap that two bitmaps allow; the longer one is folded."""
+    def reach(left: pa.Array, n: pa.Array, right: pa.Array, m: pa.Array) -> pa.Array:
+        out = []
+        for x, n, y, m in zip(*(c.to_pylist() for c in (left, n, right, m))):
+            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            short = min(len(x), len(y))
+            x, y = (np.bitwise_or.reduce(b.reshape(-1, short), axis=0) for b in (x, y))
+            most = int(np.bitwise_count(x & y).sum()) + min(n - int(np.bitwise_count(x).sum()), m - int(np.bitwise_count(y).sum()))
+            out.append(most * (100 + percent) >= percent * (n + m))
+        return pa.array(out, pa.bool_())
+    return reach
+
+
 def _may_reach(percent: int):
     """Whether sizes and bitmaps leave room for the threshold."""
     def may_reach(n: pa.Array, bits: pa.Array, other_n: pa.Array, other_bits: pa.Array) -> pa.Array:
@@ -161,11 +178,15 @@ def _links(pairs: DataFrame, documents: DataFrame, width: int, percent: int) ->
     """The pairs (a, b) of document ids whose full sets reach the threshold."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     wanted = hash_bitmap(ids.select(F.xxhash64("id").alias("hash")))
-    sets = store(documents.where("doc_id is not null")
-                 .select("doc_id", F.arrow_udf(_set_of(width, wanted), "binary")(F.xxhash64("doc_id"), "text").alias("ngrams"))
-                 .where("ngrams is not null"))
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("ngrams").alias("left")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("ngrams").alias("right")), "b"))
+    make = F.arrow_udf(_set_of(width, wanted), "struct<bitmap:binary,ngrams:binary>")
+    sets = store(documents.where("doc_id is not null").select("doc_id", make(F.xxhash64("doc_id"), "text").alias("s"))
+                 .where("s is not null").select("doc_id", (F.octet_length("s.ngrams") / 8).cast("long").alias("n"), "s.*"))
+    # Bitmaps take an eighth of the sets' size; only pairs that they leave open carry whole sets.
+    close = store(pairs.join(sets.select("doc_id", "bitmap", "n").toDF("a", "left", "n"), "a")
+                  .join(sets.select("doc_id", "bitmap", "n").toDF("b", "right", "m"), "b")
+                  .where(F.arrow_udf(_bitmaps_reach(percent), "boolean")("left", "n", "right", "m")).select("a", "b").distinct())
+    both = (close.join(sets.select("doc_id", "ngrams").toDF("a", "left"), "a")
+            .join(sets.select("doc_id", "ngrams").toDF("b", "right"), "b"))
     return store(both.where(F.arrow_udf(_reaches(percent), "boolean")("left", "right")).select("a", "b"))
 
 
