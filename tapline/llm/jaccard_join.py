@@ -28,7 +28,8 @@ from tapline.llm.word_hashes import SPACE_SEPARATED, Words, split_words
 BITMAP_BYTES = 256
 LEAF, FANOUT = 8, 4
 WIDESPREAD = 1000  # n-grams in more than one of so many documents come last in the order
-COUNTED_AT_ONCE = 4_000_000  # n-grams counted together when looking for widespread ones
+COUNTED_AT_ONCE = 1_000_000  # n-grams counted together when looking for widespread ones
+STRIP = 16384  # node pairs whose bitmaps are compared at once
 TREE_ROWS = 2000  # sets in one tree; larger buckets are cut into blocks that meet pairwise
 
 
@@ -216,7 +217,9 @@ class _Tree:
             one_group = (mine[4][a] == mine[5][a]) & (yours[4][b] == yours[5][b]) & (mine[4][a] == yours[4][b])
             fits = (mine[1][a] * 100 >= yours[0][b] * percent) & (yours[1][b] * 100 >= mine[0][a] * percent) & ~one_group
             a, b = a[fits], b[fits]
-            most = (np.bitwise_count(mine[2][a] & yours[2][b]).sum(axis=1) + np.minimum(mine[3][a], yours[3][b]))
+            shared = [np.bitwise_count(mine[2][a[i:i + STRIP]] & yours[2][b[i:i + STRIP]]).sum(axis=1)
+                      for i in range(0, len(a), STRIP)]
+            most = np.concatenate([np.zeros(0, np.int64), *shared]) + np.minimum(mine[3][a], yours[3][b])
             fits = most * (100 + percent) >= percent * (mine[0][a] + yours[0][b])
             a, b = a[fits], b[fits]
         return a, b

@@ -1,6 +1,6 @@
 """Words of many texts at once, as 64-bit hashes in numpy arrays.
 
-Arrow batches of texts are joined into blocks of a few megabytes; a word's hash
+Arrow batches of texts are joined into blocks of half a megabyte; a word's hash
 is a difference of running polynomial sums, so no Python code runs per word.
 """
 
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 _UPPER = bytes(range(65, 91))
 
 # Byte tables for ``bytes.translate``: A-Z become a-z, separators become 0.
