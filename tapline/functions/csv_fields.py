@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match: either a quoted field that runs up to the next comma or
-# the end, or any run of non-comma characters.  The look-behind anchors every
-# match at the start of the line or right after a comma.
-_FIELD = r'(?:\A|(?<=,))("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
-_QUOTED = r'\A"(?:[^"]|"")*"\z'
+# One field per match: text and quoted stretches up to the next comma outside
+# quotes; an unclosed quote runs to the end.  The look-behind anchors every match
+# at the start of the line or right after a comma.  Possessive repeats keep the
+# matcher's stack flat, however long a field is.
+_FIELD = r'(?:\A|(?<=,))([^",]*+(?:"[^"]*+(?:"|\z)[^",]*+)*+)'
+_QUOTED = r'\A"(?:[^"]++|"")*+"\z'
 
 
 def split_csv_line(line: Column) -> Column:

@@ -26,7 +26,7 @@ LOADED_SCHEMA = ("line_id bigint, dataset string, day date, position bigint, "
 def _int_value(e: Column) -> Column:
     """An integer-like JSON value (integer, boolean, or digits in a string)."""
     s = strip_ws(e["text"])
-    return (F.when(e["kind"] == "integer", e["text"].cast("bigint"))
+    return (F.when(e["kind"] == "integer", e["text"].try_cast("bigint"))
             .when(e["kind"] == "boolean", F.when(e["text"] == "true", 1).otherwise(0).cast("bigint"))
             .when((e["kind"] == "string") & s.rlike(INT_PATTERN), s.try_cast("bigint")))
 

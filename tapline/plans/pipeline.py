@@ -59,6 +59,10 @@ class Landing:
     contracts: dict[str, Contract]
 
 
+FLAT_REPORT_SCHEMA = ("dataset string, expected_columns array<string>, present_columns array<string>, "
+                      "missing_columns array<string>, new_columns array<string>, ok boolean, failure string")
+
+
 def in_window(df: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
     day = landing_day(F.col("file"))
     if first is not None:
@@ -130,7 +134,10 @@ def gated_load(spark: SparkSession, landing: Landing, root: str,
     for name, contract in landing.contracts.items():
         reports = dataset_reports(window, contract)
         path = write_raw_reports(reports, root)
-        verdicts = in_window(spark.read.json(path).where(F.col("dataset") == name), first, last)
+        landed = (window.csv if contract.format == "csv" else window.json).select("file").distinct()
+        # Reports of files that are no longer landed, or lie outside the window, don't count.
+        verdicts = (spark.read.schema(reports.schema).json(path).where(F.col("dataset") == name)
+                    .join(landed, "file", "left_semi"))
         n_files, n_failed = verdicts.agg(F.count(F.lit(1)), F.count_if(~F.col("ok"))).first()
         if n_files == 0:
             raise GateFailure(name, "raw", path, "no readable file in the window")
@@ -141,12 +148,14 @@ def gated_load(spark: SparkSession, landing: Landing, root: str,
         if contract.is_events:
             report = flat_check(name, contract.flat_names, present)
             flat_path = f"{root}/reports/flat/{name}"
-            spark.createDataFrame([report]).write.mode("overwrite").json(flat_path)
+            spark.createDataFrame([report], FLAT_REPORT_SCHEMA).write.mode("overwrite").json(flat_path)
             if not report["ok"]:
                 raise GateFailure(name, "flat", flat_path, report["failure"])
         try:
             sinks.write_parquet(rows, f"{prepared}/{name}")
-        except Exception as exc:  # an unconvertible value in a file that passed
+        except Exception as exc:
+            if "[CAST_" not in str(exc) and "CANNOT_PARSE" not in str(exc):
+                raise  # a lost executor or full disk is no fault of the data
             raise GateFailure(name, "load", path, str(exc).splitlines()[0]) from exc
     parts = [spark.read.parquet(f"{prepared}/{n}") for n in landing.contracts]
     out = parts[0]

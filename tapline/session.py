@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # Settings every job expects.  AQE re-plans joins at run time (broadcast when a
@@ -49,12 +47,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
-    if not path and spark.sparkContext.master.startswith("local"):
-        # Local mode: driver and executors share one machine, so a fresh
-        # temporary folder is visible to all of them.
-        path = tempfile.mkdtemp(prefix="tapline-checkpoint-")
-        spark.sparkContext.setCheckpointDir(path)
-        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,6 +179,17 @@ def streaming_raw_validation(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(reports).select(*quality.REPORT_COLUMNS)
 
 
+def _earlier_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines that earlier batches wrote to ``path``; none while the folder is absent or empty."""
+    schema = "line_id bigint, kind string, batch_id bigint"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def streaming_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed flat rows of every loadable landed line, exactly once.
 
@@ -214,16 +226,9 @@ def streaming_ingest(spark: SparkSession, folder: str) -> DataFrame:
     def csv_batch(batch: DataFrame, batch_id: int) -> None:
         _store_batch(batch, csv_store, batch_id)
         stored = spark.read.parquet(csv_store).drop("batch_id")
-        done = None
-        try:
-            done = (spark.read.parquet(out).unionByName(
-                spark.read.parquet(quarantine).select("line_id", "kind", "batch_id"),
-                allowMissingColumns=True)
-                .where((F.col("kind") == "csv") & (F.col("batch_id") < batch_id))
-                .select("line_id"))
-        except Exception:  # no output written yet
-            done = None
-        pending = stored if done is None else stored.join(done, "line_id", "left_anti")
+        done = (_earlier_lines(spark, out).union(_earlier_lines(spark, quarantine))
+                .where((F.col("kind") == "csv") & (F.col("batch_id") < batch_id)).select("line_id"))
+        pending = stored.join(done, "line_id", "left_anti")
         # Header lines never get an output row, so they stay pending and are
         # always at hand for the data lines of their file.
         has_header = pending.where(F.col("line_no") == 1).select("file").distinct()
