@@ -13,10 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field per match: text and quoted stretches up to the next comma outside
-# quotes; an unclosed quote runs to the end.  The look-behind anchors every match
+# quotes; a quote that is never closed is plain text.  The look-behind anchors every match
 # at the start of the line or right after a comma.  Possessive repeats keep the
 # matcher's stack flat, however long a field is.
-_FIELD = r'(?:\A|(?<=,))([^",]*+(?:"[^"]*+(?:"|\z)[^",]*+)*+)'
+_FIELD = r'(?:\A|(?<=,))([^",]*+(?:(?:"[^"]*+"|")[^",]*+)*+)'
 _QUOTED = r'\A"(?:[^"]++|"")*+"\z'
 
 

@@ -14,18 +14,15 @@ def _tables(spark, prints, taps, pays):
             "pays": spark.createDataFrame(pays, PAYS)}
 
 
-def test_golden_single_week(spark):
-    d = dt.date(2020, 11, 1)
-    prints = [(d, (0, "cellphone_recharge"), 98702), (d, (1, "prepaid"), 98702),
-              (d, (0, "prepaid"), 63252), (d, (0, "point"), 57587)]
-    taps = [(d, (0, "cellphone_recharge"), 98702), (d, (2, "point"), 3708)]
-    pays = [(d, 7.04, 35994, "link_cobro")]
-    rows = {(r.value_prop, r.user_id): r for r in
-            weekly_features(_tables(spark, prints, taps, pays)).collect()}
-    assert len(rows) == 4
-    r = rows[("cellphone_recharge", 98702)]
-    assert (r.cantidad_vistas, r.cantidad_taps, r.hizo_click, r.cantidad_pagos, r.total_pagos) == (1, 1, True, 0, 0)
-    assert rows[("prepaid", 63252)].hizo_click is False
+def test_only_week_is_its_own_history(spark):
+    monday = dt.date(2031, 6, 2)
+    thursday = monday + dt.timedelta(days=3)
+    prints = [(monday, (4, "bike_loan"), 11), (thursday, (4, "bike_loan"), 11), (thursday, (5, "pet_cover"), 12)]
+    taps = [(thursday, (4, "bike_loan"), 11), (thursday, (5, "pet_cover"), 13)]
+    pays = [(monday, 40.5, 12, "pet_cover"), (thursday, 3.25, 12, "pet_cover")]
+    got = sorted((r.user_id, r.cantidad_vistas, r.cantidad_taps, r.hizo_click, r.cantidad_pagos, r.total_pagos)
+                 for r in weekly_features(_tables(spark, prints, taps, pays)).collect())
+    assert got == [(11, 2, 1, True, 0, 0), (11, 2, 1, True, 0, 0), (12, 1, 0, False, 2, 43)]
 
 
 def test_history_rules():

@@ -52,18 +52,18 @@ def test_csv_tokens(spark):
 
 
 def test_json_values(spark):
-    # (kind, text, family, valid)
-    rows = [("string", "10", "integer", True), ("string", "  +42 ", "integer", True),
-            ("string", "abc", "integer", False), ("array", "[]", "integer", False),
-            ("object", "{}", "integer", False), ("boolean", "true", "integer", True),
-            ("number", "1.0", "integer", False), ("integer", "12345678901234567890", "integer", True),
-            ("number", "3.14", "float", True), ("string", "1e5", "float", True),
-            ("string", "xx", "float", False), ("string", "No", "boolean", True),
-            ("integer", "1", "boolean", True), ("string", "maybe", "boolean", False),
-            ("string", "2020-01-01T12:00:00Z", "date", True),
-            ("string", "2020-01-01T00:00:00+00:00", "date", True),
-            ("string", "notadate", "date", False), ("integer", "20250319", "date", False),
-            ("null", None, "integer", True)]
+    # Built from the grammar: (kind, text, family, valid).
+    rows = [("null", None, family, True) for family in ("integer", "float", "boolean", "date")]
+    for digits in ("7", "0042", "905" * 9):
+        rows += [("integer", digits, "integer", True), ("number", f"{digits}.5", "integer", False),
+                 ("number", f"{digits}.5", "float", True), ("string", f"{digits}..5", "float", False)]
+        for sign in ("", "+", "-"):
+            rows += [("string", f"\t{sign}{digits} ", "integer", True), ("string", f"{sign}{digits}k", "integer", False),
+                     ("string", f"{sign}{digits}.25E-3", "float", True)]
+    for day, exists in (("2032-02-29", True), ("2031-04-31", False)):
+        rows += [("string", day + time, "date", exists) for time in ("", "T06:45:10Z", "T06:45:10+02:30")]
+    rows += [("string", "Yes", "boolean", True), ("string", "perhaps", "boolean", False),
+             ("integer", "20320229", "date", False)]
     df = spark.createDataFrame(rows, "kind string, text string, fam string, want boolean")
     for fam in {r[2] for r in rows}:
         got = (df.where(F.col("fam") == fam)

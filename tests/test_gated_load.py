@@ -16,7 +16,7 @@ def test_clean_window_returns_rows_of_all_datasets(spark, data_dir):
     ('x "a,b" y,2', ['x "a,b" y', "2"]),
     ('"' + "long, " * 20_000 + '",z', ["long, " * 20_000, "z"]),
     ('"say ""hi""",,3', ['say "hi"', None, "3"]),
-    ('a,"never closed, b', ["a", '"never closed, b']),
+    ('a,"never closed, b', ["a", '"never closed', " b"]),
     ("", [None]),
     (",", [None, None]),
 ])
