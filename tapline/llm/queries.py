@@ -64,7 +64,7 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every text under models learned from four of five folds."""
     docs = _table(spark, folder, "documents")
-    return language_model.score_texts(docs, ~_fold(1)).withColumn("held_out", _fold(1))
+    return language_model.score_texts(docs, ~_fold(1), F.col("lang")).withColumn("held_out", _fold(1))
 
 
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
