@@ -49,19 +49,27 @@ def _variant_kind(v: Column, text: Column) -> Column:
 def with_json_facts(df: DataFrame, line: str, status: str = "status",
                     entries: str = "entries") -> DataFrame:
     """Add ``status`` and ``entries`` columns describing the JSON text in
-    column ``line`` (see the module docstring)."""
+    column ``line`` (see the module docstring).
+
+    Turns on ``spark.sql.variant.allowDuplicateKeys`` in the session, without
+    which an object with a repeated nested key has no entries."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     tmp = [f"__{entries}_{k}" for k in ("t", "objs", "zipped")]
     t, objs, zipped = (F.col(c) for c in tmp)
     df = df.withColumn(tmp[0], strip_ws(F.col(line)))
-    wrapped = F.concat(F.lit("["), t, F.lit("]"))
-    # Wrapping in brackets rejects trailing text, which a bare parse ignores.
+    # A parse ignores text behind the value.  So the line becomes the first of two
+    # elements, and the second, a hash of the line, must be where it was put.
+    mark = F.xxhash64(t).cast("string")
+    wrapped = F.concat(F.lit("["), t, F.lit(',{"":'), mark, F.lit("}]"))
     df = df.withColumn(tmp[1], F.from_json(wrapped, "array<map<string,string>>", JSON_OPTIONS))
-    is_object = objs.isNotNull() & (F.size(objs) == 1) & F.get(objs, 0).isNotNull()
+    is_object = ((F.size(objs) == 2) & F.get(objs, 0).isNotNull()
+                 & F.get(F.map_values(F.get(objs, 1)), 0).eqNullSafe(mark))
     # Only lines that are not a single object pay for the second parse.
     as_values = F.from_json(wrapped, "array<string>", JSON_OPTIONS)
     df = df.withColumn(status, F.when(t == "", F.lit("blank"))
-                       .when(is_object, F.lit("object"))
-                       .when(as_values.isNotNull() & (F.size(as_values) == 1), F.lit("not_object"))
+                       .when(F.coalesce(is_object, F.lit(False)), F.lit("object"))
+                       .when((F.size(as_values) == 2)
+                             & F.get(as_values, 1).eqNullSafe(F.concat(F.lit('{"":'), mark, F.lit("}"))), F.lit("not_object"))
                        .otherwise(F.lit("malformed")))
     kinds = F.map_entries(F.get(F.from_json(wrapped, "array<map<string,variant>>", JSON_OPTIONS), 0))
     texts = F.map_entries(F.get(objs, 0))

@@ -90,6 +90,11 @@ def iso_date_text_valid(text: Column) -> Column:
                       F.lit(False))
 
 
+def integer_fits(text: Column, declared_type: str) -> Column:
+    """False for integer text beyond the range of its declared type."""
+    return text.isNull() | ~text.rlike(INT_PATTERN) | text.try_cast(declared_type).isNotNull()
+
+
 def json_value_valid(kind: Column, text: Column, family: str) -> Column:
     """Validity of one JSON value (see ``json_lines``) for a type family.
 

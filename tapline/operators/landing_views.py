@@ -12,8 +12,8 @@ from tapline.contracts import Contract
 from tapline.functions.csv_fields import field_by_name
 from tapline.functions.json_lines import entry_of, nested_column, with_nested_facts
 from tapline.functions.text import strip_ws
-from tapline.functions.tokens import (DATE_PATTERN, csv_token_valid, iso_date_text_valid,
-                                      json_value_valid, type_family)
+from tapline.functions.tokens import (DATE_PATTERN, csv_token_valid, integer_fits,
+                                      iso_date_text_valid, json_value_valid, type_family)
 from tapline.operators.quality import str_array
 from tapline.sources.landing import csv_data_lines, csv_headers, json_lines
 
@@ -119,8 +119,14 @@ def with_struct_facts(lines: DataFrame, contract: Contract) -> DataFrame:
     return lines
 
 
+def _too_large(text: Column, declared: str) -> Column:
+    """An integer that its column cannot hold; loading it would lose the value."""
+    return ~integer_fits(strip_ws(text), declared) if type_family(declared) == "integer" else F.lit(False)
+
+
 def ndjson_reasons(lines: DataFrame, contracts: dict[str, Contract]) -> Column:
     """The first reason that bars an NDJSON line from loading, or null.
+    Integers beyond their declared type's range count as bad values.
     ``lines`` must carry the nested entries (``with_struct_facts``)."""
     status = F.col("status")
     out = F.when(status == "malformed", F.lit("not_json")).when(status == "not_object",
@@ -142,10 +148,10 @@ def ndjson_reasons(lines: DataFrame, contracts: dict[str, Contract]) -> Column:
                 if ffam == "other":
                     fbad = fe["kind"].isNotNull() & (fe["kind"] != "null") & (fe["kind"] != "string")
                 else:
-                    fbad = ~json_value_valid(fe["kind"], fe["text"], ffam)
+                    fbad = ~json_value_valid(fe["kind"], fe["text"], ffam) | _too_large(fe["text"], ftype)
                 bad = bad | ((e["kind"] == "object") & F.coalesce(fbad, F.lit(False)))
         else:
-            bad = ~json_value_valid(e["kind"], e["text"], fam)
+            bad = ~json_value_valid(e["kind"], e["text"], fam) | _too_large(e["text"], declared)
         out = out.when(F.coalesce(bad, F.lit(False)), F.lit(f"bad_{name}"))
     return out
 
@@ -172,7 +178,7 @@ def csv_reasons(contract: Contract) -> Column:
         if fam in ("other", "struct"):
             continue
         tok = field_by_name(header, F.col("fields"), name)
-        out = out.when(~csv_token_valid(tok, fam), F.lit(f"bad_{name}"))
+        out = out.when(~csv_token_valid(tok, fam) | _too_large(tok, declared), F.lit(f"bad_{name}"))
     return out
 
 

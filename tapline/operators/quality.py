@@ -141,26 +141,23 @@ def ndjson_file_counts(landing_json: DataFrame, contracts: dict[str, Contract])
     events = {n: c for n, c in contracts.items() if c.is_events}
     lines = json_lines(landing_json)
     checks = ndjson_checks(events)
-    status = F.col("status")
-    counts = lines.groupBy("dataset", "file", "landing_day").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(status == "blank").alias("blank"),
-        F.count_if(status == "malformed").alias("malformed"),
-        F.count_if(status == "not_object").alias("not_object"),
-        F.count_if(status == "object").alias("objects"),
-        *[F.count_if(cond).alias(f"i{k}") for k, (_, cond) in enumerate(checks)])
-    keys = (lines
-            .select("file", F.explode(F.transform("entries", lambda e: e["key"])).alias("key"))
-            .distinct()
-            .groupBy("file").agg(F.array_sort(F.collect_list("key")).alias("keys")))
+    flags = {"lines": F.lit(True), **{s: F.col("status") == s for s in ("blank", "malformed", "not_object")},
+             "objects": F.col("status") == "object", **{f"i{k}": cond for k, (_, cond) in enumerate(checks)}}
+    # Each line gives one row without a key, which counts, and one for each of its keys: lines are parsed once.
+    keys = F.concat(F.array(F.lit(None).cast("string")),
+                    F.coalesce(F.transform("entries", lambda e: e["key"]), str_array([])))
+    per_key = (lines.select("dataset", "file", "landing_day", *[c.alias(n) for n, c in flags.items()], F.explode(keys).alias("key"))
+               .groupBy("dataset", "file", "landing_day", "key").agg(*[F.count_if(n).alias(n) for n in flags]))
+    counts = per_key.groupBy("dataset", "file", "landing_day").agg(
+        F.array_sort(F.collect_list("key")).alias("keys"),
+        *[F.sum(F.when(F.col("key").isNull(), F.col(n))).alias(n) for n in flags])
     bad = F.array(*[F.struct(F.lit(name).alias("name"), F.col(f"i{k}").alias("invalid"))
                     for k, (name, _) in enumerate(checks)]) if checks else \
         F.array().cast("array<struct<name:string,invalid:bigint>>")
-    return (counts.join(keys, "file", "left")
-            .select("dataset", "file", "landing_day", "lines", "blank", "malformed",
+    return (counts.select("dataset", "file", "landing_day", "lines", "blank", "malformed",
                     "not_object", "objects",
                     (F.col("lines") - F.col("blank")).alias("rows"),
-                    F.coalesce("keys", str_array([])).alias("keys"), bad.alias("bad")))
+                    "keys", bad.alias("bad")))
 
 
 def raw_report_ndjson(landing_json: DataFrame, contracts: dict[str, Contract]) -> DataFrame:

@@ -194,12 +194,12 @@ def read_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def dated_export(features: DataFrame, folder: str, run_date: dt.date) -> DataFrame:
     """Store the rows under ``run_date`` in both formats, replacing only that
-    date's partition; return (run_date, rows) for every stored date."""
+    date's partition (also by no rows); return (run_date, rows) for every stored date
+    that has rows."""
     spark = features.sparkSession
-    dated = features.select(*OUTPUT_COLUMNS).withColumn("run_date", F.lit(run_date))
-    sinks.write_parquet(dated, f"{folder}/parquet", ["run_date"])
+    today = sinks.replace(features.select(*OUTPUT_COLUMNS), f"{folder}/parquet/run_date={run_date}")
+    sinks.write_csv(today, f"{folder}/csv/run_date={run_date}")
     stored = spark.read.parquet(f"{folder}/parquet")
-    sinks.write_csv(stored.where(F.col("run_date") == F.lit(run_date)), f"{folder}/csv", ["run_date"])
     return (stored.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.col("run_date").cast("date"), "rows"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapline.operators import features, profiling, weeks
 from tapline.session import checkpoint_dir
+from tapline.sources import sinks
 from tapline.sources.tables import read_table, read_typed
 
 LOAD_TEST_USER = 77000001
@@ -36,7 +37,9 @@ def cutoff_features(spark: SparkSession, folder: str, cutoff: dt.date = DEFAULT_
 
 
 def feature_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    return features.feature_backfill(read_typed(spark, folder))
+    """Features of every past anchor week, stored with one partition for each week."""
+    return sinks.replace(features.feature_backfill(read_typed(spark, folder)),
+                         f"{output_root(spark)}/feature_backfill", ["anchor_week"])
 
 
 def print_click_flag(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,15 +174,20 @@ def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.validation_summary(raw_reports(spark, folder))
 
 
-def quality_history(spark: SparkSession, folder: str) -> DataFrame:
+def quality_history(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Each landing day against the one before; the figures compared are kept
+    under the run's date (today by default), beside those of other dates."""
     from tapline.operators import quality
-    return quality.quality_history(quality.validation_summary(raw_reports(spark, folder)))
+    summary = sinks.replace(quality.validation_summary(raw_reports(spark, folder)),
+                            f"{output_root(spark)}/quality_history/run_date={run_date or dt.date.today()}")
+    return quality.quality_history(summary)
 
 
 def dataset_raw_report(spark: SparkSession, folder: str) -> DataFrame:
     from tapline.operators import quality
     _, _, contracts = _landing(spark, folder)
-    return quality.dataset_raw_report(raw_reports(spark, folder), contracts)
+    return sinks.replace(quality.dataset_raw_report(raw_reports(spark, folder), contracts),
+                         f"{output_root(spark)}/dataset_reports", ["dataset"])
 
 
 def raw_validation_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,17 +20,6 @@ from tapline.functions.csv_fields import split_csv_line
 from tapline.functions.json_lines import with_json_facts
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the scan yields
-    fewer splits than cores (a small landing table is one Parquet row group).
-    Parsing lines is CPU-bound, so the shuffle pays for itself then; a large
-    table already has many splits and is left as it is."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def landing_day(file: Column) -> Column:
     """Date of the ``dt=`` segment of a landed file path."""
     return F.try_to_date(F.regexp_extract(file, r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1),
@@ -59,6 +48,6 @@ def json_lines(landing_json: DataFrame) -> DataFrame:
     ``status`` is blank, malformed, not_object or object; ``entries`` lists the
     top-level (key, kind, text) of object lines (see ``with_json_facts``).
     """
-    lines = spread(landing_json).select("line_id", "dataset", "file", "line_no", "line",
+    lines = landing_json.select("line_id", "dataset", "file", "line_no", "line",
                                         landing_day(F.col("file")).alias("landing_day"))
     return with_json_facts(lines, "line")

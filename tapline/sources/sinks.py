@@ -45,6 +45,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
+def replace(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet in place of all that ``path`` holds, also if it
+    has no rows, and return the rows read back."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by or []).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     w = df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
     if partition_by:

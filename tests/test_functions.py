@@ -21,7 +21,8 @@ def test_csv_split(spark):
 
 def test_json_facts(spark):
     lines = ['{"a": 1}', '  ', '[1]', 'notjson', '{"a": 1} trailing', '{"a": NaN}',
-             '{"a": 1, "a": "two"}', '{"a": 1.0}', 'null', '{"a": true}']
+             '{"a": 1, "a": "two"}', '{"a": 1.0}', 'null', '{"a": true}', '{"a": 1}] trailing', '1]', '1, 2', '"x"',
+             '{"a": {"b": 1, "b": 2}}', '{"a": 1', '{"a": 1}, {"b": 2}', '{}']
     df = with_json_facts(spark.createDataFrame([(x,) for x in lines], "line string"), "line")
     e = entry_of(F.col("entries"), "a")
     got = {r.line: (r.status, r.kind, r.text)
@@ -36,6 +37,9 @@ def test_json_facts(spark):
     assert got['{"a": 1, "a": "two"}'] == ("object", "string", "two")
     assert got['{"a": 1.0}'][:2] == ("object", "number")
     assert got['{"a": true}'][:2] == ("object", "boolean")
+    assert {got[x][0] for x in ('{"a": 1}] trailing', '1]', '1, 2', '{"a": 1', '{"a": 1}, {"b": 2}')} == {"malformed"}
+    assert got['"x"'][0] == "not_object" and got["{}"] == ("object", None, None)
+    assert got['{"a": {"b": 1, "b": 2}}'][:2] == ("object", "object")
 
 
 def test_csv_tokens(spark):
