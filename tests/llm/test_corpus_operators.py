@@ -127,6 +127,20 @@ def test_text_scores(docs, no_docs):
     assert score_texts(no_docs, F.lit(True)).count() == 0
 
 
+def test_kinds_of_text_sharpen_scores(spark):
+    rng = random.Random(5)
+    rows = [(i, f"k{i % 3}", " ".join(f"{'abc'[i % 3]}{rng.randrange(40)}" for _ in range(50))) for i in range(90)]
+    rows += [(90, None, "a1 a2 b3"), (91, "k0", None), (91, "k0", None), (92, "rare", "new b1")]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    train = F.col("doc_id") % 5 != 1
+    plain, by_kind = ({r.doc_id: r for r in score_texts(table, train, *kind).collect()} for kind in ([], [F.col("lang")]))
+    for i, r in by_kind.items():
+        assert np.isfinite(r.score) and (r.n_known, r.base_score) == (plain[i].n_known, pytest.approx(plain[i].base_score))
+    held_out = [i for i in range(90) if i % 5 == 1]
+    assert all(by_kind[i].score > plain[i].score + 10 for i in held_out)
+    assert all(by_kind[i].score > by_kind[i].base_score for i in held_out)
+
+
 def test_url_rules_and_model(spark):
     urls = [(1, "http://A.org/x"), (2, "http://b.example.org/es/1"), (3, None), (4, "no scheme"), (5, "http://z.net?q"), (5, "http://z.net?q")]
     rows = {r.page_id: r for r in judge_urls(spark.createDataFrame(urls, "page_id long, url string"),
