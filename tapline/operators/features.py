@@ -17,9 +17,9 @@ Plan shape: the three history slices are read with literal date ranges
 (pushed into the scans), unioned, and counted in ONE aggregation keyed by
 (anchor, user_id, value_prop), partially aggregated before the shuffle.  The
 impressions are left-joined to it once.  Impressions with a null key skip the
-join entirely (they would all hash to one partition).  A load-test account's
-key is skewed on the impression side only; AQE splits that partition or,
-when the aggregate turns out small at run time, broadcasts it.
+join entirely (they would all hash to one partition).  Impressions of heavy
+keys, such as a load-test account's, are joined without a shuffle to their few
+history rows (see ``operators.skew``).
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapline.functions.weeks import week_start
+from tapline.operators.skew import join_facts
 from tapline.operators.weeks import WeekWindow, in_weeks, week_windows
 from tapline.sources.tables import DATE_COLUMN, flat_events
 
@@ -128,8 +129,7 @@ def _attach(latest: DataFrame, hist: DataFrame, extra: list[str]) -> DataFrame:
                          amount.cast("bigint").alias("total_pagos"))
 
     has_key = F.col("user_id").isNotNull() & F.col("value_prop").isNotNull()
-    on = ["anchor", *KEYS] if "anchor" in hist.columns else KEYS
-    keyed = latest.where(has_key).join(hist, on, "left")
+    keyed = join_facts(latest.where(has_key), hist, KEYS, ["anchor"] if "anchor" in hist.columns else [])
     unkeyed = latest.where(~has_key)
     return finish(keyed, True).unionByName(finish(unkeyed, False))
 
@@ -249,7 +249,7 @@ def rolling_three_week_features(tables: dict[str, DataFrame], days: int = 21) ->
         F.sum("v").over(w).alias("views_21d"), F.sum("t").over(w).alias("taps_21d"),
         F.sum("p").over(w).alias("payments_21d"), F.sum("amount").over(w).alias("amt"))
     has_key = F.col("user_id").isNotNull() & F.col("value_prop").isNotNull()
-    keyed = latest.where(has_key).join(rolled, ["user_id", "value_prop", "day"], "left")
+    keyed = join_facts(latest.where(has_key), rolled, KEYS, ["day"])
     cols = ["day", "position", "value_prop", "user_id"]
     out_keyed = keyed.select(
         *cols,

@@ -31,18 +31,25 @@ def _int_value(e: Column) -> Column:
             .when((e["kind"] == "string") & s.rlike(INT_PATTERN), s.try_cast("bigint")))
 
 
+def json_day() -> Column:
+    day = entry_of(F.col("entries"), "day")
+    s = strip_ws(day["text"])
+    return F.when((day["kind"] == "string") & iso_date_text_valid(s), F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd"))
+
+
+def csv_day() -> Column:
+    return F.try_to_date(field_by_name(F.col("header"), F.col("fields"), "pay_date"), "yyyy-MM-dd")
+
+
 def loaded_ndjson_rows(sorted_lines: DataFrame) -> DataFrame:
     """Typed flat rows of the loaded NDJSON lines (see ``ndjson_quarantine``)."""
     loaded = sorted_lines.where(F.col("status") == "loaded")
-    day = entry_of(F.col("entries"), "day")
     ev = entry_of(F.col("entries"), "event_data")
     nested = F.col(nested_column("event_data"))
-    s = strip_ws(day["text"])
     vp = entry_of(nested, "value_prop")
     return loaded.select(
         "line_id", "dataset",
-        F.when((day["kind"] == "string") & iso_date_text_valid(s),
-               F.to_date(F.substring(s, 1, 10), "yyyy-MM-dd")).alias("day"),
+        json_day().alias("day"),
         F.when(ev["kind"] == "object", _int_value(entry_of(nested, "position"))).alias("position"),
         F.when((ev["kind"] == "object") & (vp["kind"] == "string"), vp["text"]).alias("value_prop"),
         _int_value(entry_of(F.col("entries"), "user_id")).alias("user_id"),
@@ -58,7 +65,7 @@ def loaded_csv_rows(sorted_lines: DataFrame, contract: Contract) -> DataFrame:
 
     return loaded.select(
         "line_id", F.lit(contract.dataset).alias("dataset"),
-        F.to_date(tok("pay_date"), "yyyy-MM-dd").alias("day"),
+        csv_day().alias("day"),
         F.lit(None).cast("bigint").alias("position"),
         tok("value_prop").alias("value_prop"),
         tok("user_id").try_cast("bigint").alias("user_id"),

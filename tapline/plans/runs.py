@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapline.operators import features, profiling, weeks
+from tapline.operators import attribution, drift, features, profiling, weeks
 from tapline.session import checkpoint_dir
 from tapline.sources import sinks
 from tapline.sources.tables import read_table, read_typed
@@ -42,6 +42,15 @@ def feature_backfill(spark: SparkSession, folder: str) -> DataFrame:
                          f"{output_root(spark)}/feature_backfill", ["anchor_week"])
 
 
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each feature's distribution from week to week, over the stored backfill."""
+    return drift.feature_drift(feature_backfill(spark, folder))
+
+
+def payment_attribution(spark: SparkSession, folder: str, days: int = 21) -> DataFrame:
+    return attribution.payment_attribution(read_typed(spark, folder), days)
+
+
 def print_click_flag(spark: SparkSession, folder: str) -> DataFrame:
     return features.print_click_flag(read_typed(spark, folder))
 
@@ -285,6 +294,14 @@ def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.quarantine_csv(landing_csv, _csv_contract(contracts), output_root(spark))
 
 
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every landed file's lines; counts for each file and day are stored first."""
+    from tapline.plans import reconciliation
+    landing_csv, landing_json, contracts = _landing(spark, folder)
+    counts = reconciliation.daily_line_counts(landing_csv, landing_json, contracts)
+    return reconciliation.reconcile(sinks.replace(counts, f"{output_root(spark)}/daily_line_counts"))
+
+
 def flat_report(spark: SparkSession, folder: str) -> DataFrame:
     from tapline.plans import checks
     return checks.flat_report(spark, *_landing(spark, folder), output_root(spark))
