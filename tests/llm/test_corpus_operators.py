@@ -92,6 +92,18 @@ def test_later_passages_go_and_first_ones_stay(spark, no_docs):
     assert drop_repeated_passages(no_docs).count() == 0
 
 
+def test_long_passages_are_found_within_lines(spark):
+    rng = random.Random(11)
+    words = lambda n: " ".join(f"v{rng.randrange(10**6)}" for _ in range(n))
+    passage = words(51)
+    rows = [(1, f"{words(9)} {passage} {words(4)}"), (2, f"Début {passage.upper()} end"), (3, passage.replace(" ", "\n", 1)),
+            (4, "again " * 200), (5, words(60))]
+    out = {r.doc_id: r.text for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert (out[1], out[5]) == (rows[0][1], rows[4][1])
+    assert out[2].startswith("Début ") and out[2].endswith(" end") and len(out[2].split()) <= 2 + 25
+    assert len(out[3].split()) <= 25 and 26 <= len(out[4].split()) <= 51
+
+
 def test_quality_on_unseen_documents(spark):
     rng = random.Random(5)
     rows = []
