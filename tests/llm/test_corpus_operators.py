@@ -153,6 +153,15 @@ def test_kinds_of_text_sharpen_scores(spark):
     assert all(by_kind[i].score > by_kind[i].base_score for i in held_out)
 
 
+def test_every_letter_of_a_long_word_counts(spark):
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    rows = [(i, " ".join(letters(5) for _ in range(50))) for i in range(40)] + [(100, letters(1000)), (101, letters(4000))]
+    out = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100).collect()}
+    assert out[101].score == pytest.approx(4 * out[100].score, rel=0.1)
+    assert all(out[i].bits_per_byte > 4 for i in (100, 101))
+
+
 def test_url_rules_and_model(spark):
     urls = [(1, "http://A.org/x"), (2, "http://b.example.org/es/1"), (3, None), (4, "no scheme"), (5, "http://z.net?q"), (5, "http://z.net?q")]
     rows = {r.page_id: r for r in judge_urls(spark.createDataFrame(urls, "page_id long, url string"),
