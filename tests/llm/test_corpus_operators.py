@@ -2,6 +2,8 @@
 
 import random
 import re
+import textwrap
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from tapline.llm.chat_format import rotate_perspectives
 from tapline.llm.decontamination import find_benchmark_passages
 from tapline.llm.jaccard_join import similar_groups
 from tapline.llm.language_model import score_texts
-from tapline.llm.license_scan import scan_licenses
+from tapline.llm.license_scan import SENTENCES, scan_licenses
 from tapline.llm.line_dedup import drop_repeated_passages
 from tapline.llm.nearest_vectors import nearest_vectors
 from tapline.llm.quality_classifier import quality_score, train_quality
@@ -179,6 +181,24 @@ def test_licences_need_their_sentences_in_order(spark):
     assert [r.licenses for r in own] == [[], [], [], ["X"], []]
 
 
+def test_wrapped_and_commented_notices(spark):
+    grant = SENTENCES["gpl-free"].replace("...", "Frob")
+    gpl = f"{grant}\n\n{SENTENCES['no-warranty'].replace('...', 'Frob')}"
+    bsd = "\n".join(["Copyright (c) 2001, A. Body", SENTENCES["bsd-grant"], "1. " + SENTENCES["bsd-source"], "2. " + SENTENCES["bsd-binary"]])
+    names = "\n3. Neither the name of Body Inc. nor the names of its contributors " + SENTENCES["bsd-names"][4:]
+    notices = {
+        "Apache-2.0": f"{SENTENCES['apache-2-long']}\n{SENTENCES['apache-copy']}\n\nUnless required", "GPL-3.0-or-later": gpl,
+        "MIT": f"Copyright 2001 A. Body\n\n{SENTENCES['mit-grant']}\n\n{SENTENCES['mit-notice']}", "BSD-2-Clause": bsd, "BSD-3-Clause": bsd + names,
+        "ISC": SENTENCES["isc"], "MPL-2.0": SENTENCES["mpl-2"], "GPL-2.0-or-later": SENTENCES["gpl-2-later"].replace("...", "Frob"),
+        "LGPL-2.1-or-later": SENTENCES["lgpl-2.1-later"].replace("...", "This library"), "AGPL-3.0-or-later": SENTENCES["agpl-3-later"].replace("...", "It")}
+    rows = [(name, mark + f"\n{mark}".join(line for part in text.split("\n") for line in textwrap.wrap(part, width, break_long_words=False, break_on_hyphens=False) or [""]))
+            for name, text in notices.items() for mark in ("", " * ", "# ", "// ", "dnl ") for width in (30, 70, 80)]
+    out = scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(out) == len(rows) and {(r.doc_id, *r.licenses) for r in out} == {(name, name) for name in notices}
+    heading = spark.createDataFrame([(1, "# Frob\n# Released under the MIT License.\n"), (2, "Released under\n\nthe MIT License.")], "doc_id long, text string")
+    assert [r.licenses for r in scan_licenses(heading).orderBy("doc_id").collect()] == [["MIT"], []]
+
+
 def test_chat_marks_only_the_speaker(spark):
     # Chat turns made up for the test.
     turns = [(1, 0, "system", "rules"), (1, 1, "ann", "hi <|end|>"), (1, 2, "bo", "yo"), (1, 3, "ann", None), (1, 2, "bo", "yo"), (2, None, None, "x")]
