@@ -207,6 +207,16 @@ def test_chat_marks_only_the_speaker(spark):
     assert said == {(1, "ann"): ["hi < |end|><|end|>", "<|end|>"], (1, "bo"): ["yo<|end|>"], (2, "unknown"): ["x<|end|>"]}
 
 
+def test_parts_of_a_long_chat_keep_system_turns_and_participants(spark):
+    # Chat turns made up for the test.
+    turns = [(1, 0, "system", "rules"), (1, 1, "ann", "a1"), (1, 2, "bo", "b2"), (1, 3, "bo", "b3"), (1, 4, "bo", "b4"), (2, 0, "cy", "c0")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rows = {(r.conv_id, r.part, r.speaker): r for r in rotate_perspectives(table, part_turns=2).collect()}
+    assert set(rows) == {(1, part, who) for part in range(3) for who in ("ann", "bo")} | {(2, 0, "cy")}
+    assert all(r.text.count("<|system|>\nrules<|end|>") == 1 for key, r in rows.items() if key[0] == 1)
+    assert rows[1, 2, "ann"].text == "<|system|>\nrules<|end|>\n<|user name=bo|>\nb4<|end|>\n" and not rows[1, 2, "ann"].learn_spans
+
+
 def test_shortage_goes_to_siblings_first(spark, docs, no_docs):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "z", 1000)], "level0 string, level1 string, tokens long")
     shares = {(r.level0, r.level1): r.budget for r in leaf_budgets(leaves, ["level0", "level1"], {}, 400, 1).collect()}
