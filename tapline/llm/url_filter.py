@@ -18,7 +18,6 @@ from tapline.llm.shared_tables import store
 
 ORDERS = 4  # a character and up to three before it
 SMOOTHING = 2.0
-CELLS = 1 << 16  # cells of the lookup array, half a megabyte for any number of URLs
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -54,18 +53,13 @@ def _runs(chars: str) -> Column:
                                  lambda i: F.col(chars).substr(i, F.lit(ORDERS)))).alias("run")
 
 
-def _cell(run: str) -> Column:
-    return F.pmod(F.xxhash64(run), F.lit(CELLS)).cast("int").alias("cell")
-
-
 def _differences(urls: DataFrame) -> DataFrame:
-    """Log-likelihood difference of each character run: at most ``CELLS`` rows (cell, difference).
+    """Log-likelihood difference of each character run, as (run, difference).
 
-    ``urls`` has chars and the rules' verdict or null.  Runs that share a cell
-    are averaged by how often they occur.
+    ``urls`` has chars and the rules' verdict or null.
     """
     runs = (urls.select("verdict", _runs("chars")).groupBy("run")
-            .agg(F.count("*").alias("n"), F.count_if(F.col("verdict") == "allow").cast("double").alias("good"),
+            .agg(F.count_if(F.col("verdict") == "allow").cast("double").alias("good"),
                  F.count_if(F.col("verdict") == "block").cast("double").alias("bad")))
     grams = runs
     good = bad = F.lit(1 / 256)
@@ -77,8 +71,7 @@ def _differences(urls: DataFrame) -> DataFrame:
             grams = grams.join(seen, part == F.col(f"{name}{order}"))
         good = (F.col(f"good_gram{order}") + SMOOTHING * good) / (F.col(f"good_context{order}") + SMOOTHING)
         bad = (F.col(f"bad_gram{order}") + SMOOTHING * bad) / (F.col(f"bad_context{order}") + SMOOTHING)
-    return (grams.select(_cell("run"), "n", (F.log(good) - F.log(bad)).alias("difference")).groupBy("cell")
-            .agg((F.sum(F.col("n") * F.col("difference")) / F.sum("n")).alias("difference")))
+    return grams.select("run", (F.log(good) - F.log(bad)).alias("difference"))
 
 
 def _threshold(scores: DataFrame) -> float:
@@ -105,10 +98,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     urls = (pages.select("page_id", "url", host.alias("host"), path.alias("path"))
             .withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
             .withColumn("chars", _characters(F.coalesce("url", F.lit("")))))
-    # The table of differences has a fixed size bound, so it is broadcast.
+    # The table of differences grows with the variety of URLs; stored, its size tells Spark how to join it.
     differences = store(_differences(urls.select("chars", F.col("fit.verdict").alias("verdict"))))
     scores = store(urls.select("page_id", "url", "host", "path", "fit", _runs("chars"))
-                   .withColumn("cell", _cell("run")).join(F.broadcast(differences), "cell")
+                   .join(differences, "run")
                    .groupBy("page_id", "url", "host", "path", "fit").agg(F.avg("difference").alias("score")))
     judged = F.when(F.col("score") >= _threshold(scores), "allow").otherwise("block")
     return scores.select("page_id", "url", "host", "path", F.col("fit.rule").alias("rule"),

@@ -173,6 +173,29 @@ def test_url_rules_and_model(spark):
     assert (rows[3].host, rows[3].path, rows[4].host, rows[5].host, rows[5].path) == ("", "", "", "z.net", "")
 
 
+def test_url_scores_equal_plain_model(spark):
+    rng = random.Random(4)
+    urls = [f"http://{''.join(rng.choices('abcdefghijklmnopqrstuvwxyz', k=15))}.{'org' if i % 2 else 'com'}/" for i in range(400)]
+    padded = ["^^^" + u[7:] + "$" for u in urls]
+    seen = [Counter(), Counter()]  # blocked and allowed: character runs, and contexts under a mark
+    for i, text in enumerate(padded):
+        for k in range(3, len(text)):
+            for n in range(1, 5):
+                seen[i % 2].update([text[k - n + 1:k + 1], ("context", text[k - n + 1:k])])
+
+    def chance(count, run):
+        p = 1 / 256
+        for n in range(1, 5):
+            p = (count[run[-n:]] + 2 * p) / (count["context", run[-n:-1]] + 2)
+        return p
+
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = judge_urls(table, [("allow", "org/"), ("block", "com/")]).collect()
+    assert {r.page_id: r.score for r in rows} == pytest.approx({
+        i: np.mean([np.log(chance(seen[1], t[k - 3:k + 1]) / chance(seen[0], t[k - 3:k + 1])) for k in range(3, len(t))])
+        for i, t in enumerate(padded)})
+
+
 def test_licences_need_their_sentences_in_order(spark):
     texts = ["Intro. Released under the MIT License. Bye", None, "", "first one\nsecond one", "second one. first one."]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
