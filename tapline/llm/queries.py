@@ -33,9 +33,9 @@ def mix_levels() -> dict[str, Column]:
 
 
 def mixed_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents drawn to the target weights, without their texts."""
+    """Documents drawn to the target weights."""
     docs = _table(spark, folder, "documents")
-    return source_mixing.mix_sources(docs, mix_levels(), MIX_WEIGHTS, MIX_SHARE).drop("text")
+    return source_mixing.mix_sources(docs, mix_levels(), MIX_WEIGHTS, MIX_SHARE)
 
 
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:

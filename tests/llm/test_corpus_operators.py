@@ -17,6 +17,7 @@ from tapline.llm.license_scan import SENTENCES, scan_licenses
 from tapline.llm.line_dedup import drop_repeated_passages
 from tapline.llm.nearest_vectors import nearest_vectors
 from tapline.llm.quality_classifier import quality_score, train_quality
+from tapline.llm.queries import mixed_corpus
 from tapline.llm.source_mixing import leaf_budgets, mix_sources
 from tapline.llm.url_filter import judge_urls
 
@@ -247,3 +248,11 @@ def test_shortage_goes_to_siblings_first(spark, docs, no_docs):
     drawn = mix_sources(docs, {"lang": F.col("lang"), "source": F.col("source")}, {"none": 3.0}, share=0.5)
     assert drawn.columns == [*docs.columns, "mix_epoch"] and drawn.count() > 0
     assert mix_sources(no_docs, {"source": F.col("source")}, {}).count() == 0
+
+
+def test_mixed_corpus_holds_texts(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    drawn = mixed_corpus(spark, str(tmp_path))
+    assert drawn.columns == [*docs.columns, "mix_epoch"]
+    texts = dict(enumerate(_texts()))
+    assert all(r.text == texts[r.doc_id] for r in drawn.collect())
