@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.llm import (chat_format, decontamination, jaccard_join, language_model, license_scan, line_dedup,
-                         nearest_vectors, quality_classifier, source_mixing, url_filter)
+                         nearest_vectors, perplexity_rules, quality_classifier, source_mixing, url_filter)
 
 MIN_QUALITY = 0.3
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -88,3 +88,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation from each participant's perspective."""
     return chat_format.rotate_perspectives(_table(spark, folder, "conversations"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Plain figures of every text and the verdict of its language's perplexity band."""
+    judged = perplexity_rules.judge_texts(_table(spark, folder, "documents"))
+    return judged.select("doc_id", *perplexity_rules.COUNTS, "base_failed", "kept", "perplexity", "lowest", "highest")
