@@ -1,92 +1,95 @@
-"""Facts about one NDJSON line, computed JVM-side.
+"""Facts about one NDJSON line, from a single parse.
 
 A line is trimmed and read as one JSON value that also admits bare NaN,
 Infinity and -Infinity; trailing text, single quotes and other extensions make
 it malformed.  The facts say whether the line is blank, malformed, a
 non-object value or an object, and for an object list its top-level entries
-``(key, kind, text)`` with the last value of a repeated key winning.
+``(key, kind, text, fields)`` with the last value of a repeated key winning.
 
 ``kind`` is null, string, boolean, integer (a JSON number written without
 fraction or exponent), number, object or array.  ``text`` is the decoded
 string for strings and the literal text for numbers, so ``1.0`` is told apart
-from ``1``.
+from ``1``.  ``fields`` lists the entries of a nested object, one level deep.
 
-The facts are added in stages (``with_json_facts``) so each parse is computed
-once per line and then referenced, never re-evaluated inside a lambda.
+Spark's own functions need several parses of a line for this, since one parse
+gives either kinds or literal texts.  A small Arrow function with one parse is
+several times faster.
 """
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapline.functions.text import strip_ws
+FIELD_TYPE = "array<struct<key:string,kind:string,text:string>>"
+ENTRY_TYPE = f"array<struct<key:string,kind:string,text:string,fields:{FIELD_TYPE}>>"
+LINE_STATUSES = ("blank", "malformed", "not_object", "object")
+
 
-JSON_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "true",
-    "allowUnquotedFieldNames": "false",
-    "allowBackslashEscapingAnyCharacter": "false",
-    "allowComments": "false",
-    "mode": "PERMISSIVE",
-}
+class _Integer(str):
+    """Literal text of a number without fraction or exponent."""
 
-ENTRY_TYPE = "array<struct<key:string,kind:string,text:string>>"
-LINE_STATUSES = ("blank", "malformed", "not_object", "object")
+
+class _Number(str):
+    """Literal text of any other number."""
+
+
+_DECODER = json.JSONDecoder(parse_int=_Integer, parse_float=_Number, parse_constant=_Number)
+_KINDS = {_Integer: "integer", _Number: "number", str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+
+
+def _status(line: str | None) -> tuple[str, dict]:
+    text = (line or "").strip()
+    if not text:
+        return "blank", {}
+    try:
+        value = _DECODER.decode(text)
+    except (ValueError, RecursionError):
+        return "malformed", {}
+    return ("object", value) if isinstance(value, dict) else ("not_object", {})
+
+
+def _strings(values: list[str | None]) -> pa.Array:
+    try:
+        return pa.array(values, pa.string())
+    except UnicodeEncodeError:  # half of a surrogate pair, written as an escape
+        return pa.array([v if v is None else v.encode("utf-8", "replace").decode() for v in values], pa.string())
+
+
+def _entries(objects: list[dict | None], nested: bool) -> pa.Array:
+    """Entries of each object as a list column; None gives null."""
+    offsets, keys, values = [0], [], []
+    for value in objects:
+        if value:
+            keys.extend(value)
+            values.extend(value.values())
+        offsets.append(len(keys))
+    kinds = [_KINDS[type(v)] for v in values]
+    texts = [v if isinstance(v, str) else str(v).lower() if isinstance(v, bool) else None for v in values]
+    columns = {"key": _strings(keys), "kind": pa.array(kinds, pa.string()), "text": _strings(texts)}
+    if nested:
+        columns["fields"] = _entries([v if isinstance(v, dict) else None for v in values], False)
+    absent = pa.array([value is None for value in objects], pa.bool_())
+    entries = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries, mask=absent)
 
 
-def _variant_kind(v: Column, text: Column) -> Column:
-    s = F.schema_of_variant(v)
-    return (F.when(v.isNull() | (s == "VOID"), F.lit("null"))
-            .when(s == "STRING", F.lit("string"))
-            .when(s == "BOOLEAN", F.lit("boolean"))
-            .when(s.startswith("OBJECT"), F.lit("object"))
-            .when(s.startswith("ARRAY"), F.lit("array"))
-            .when(text.rlike(r"\A-?[0-9]+\z"), F.lit("integer"))
-            .otherwise(F.lit("number")))
+def _facts(lines: pa.Array) -> pa.Array:
+    read = [_status(line) for line in lines.to_pylist()]
+    entries = _entries([value if status == "object" else None for status, value in read], True)
+    return pa.StructArray.from_arrays([pa.array([status for status, _ in read], pa.string()), entries], ["status", "entries"])
 
 
-def with_json_facts(df: DataFrame, line: str, status: str = "status",
-                    entries: str = "entries") -> DataFrame:
+def with_json_facts(df: DataFrame, line: str, status: str = "status", entries: str = "entries") -> DataFrame:
     """Add ``status`` and ``entries`` columns describing the JSON text in
-    column ``line`` (see the module docstring).
-
-    Turns on ``spark.sql.variant.allowDuplicateKeys`` in the session, without
-    which an object with a repeated nested key has no entries."""
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    tmp = [f"__{entries}_{k}" for k in ("t", "objs", "zipped")]
-    t, objs, zipped = (F.col(c) for c in tmp)
-    df = df.withColumn(tmp[0], strip_ws(F.col(line)))
-    # A parse ignores text behind the value.  So the line becomes the first of two
-    # elements, and the second, a hash of the line, must be where it was put.
-    mark = F.xxhash64(t).cast("string")
-    wrapped = F.concat(F.lit("["), t, F.lit(',{"":'), mark, F.lit("}]"))
-    df = df.withColumn(tmp[1], F.from_json(wrapped, "array<map<string,string>>", JSON_OPTIONS))
-    is_object = ((F.size(objs) == 2) & F.get(objs, 0).isNotNull()
-                 & F.get(F.map_values(F.get(objs, 1)), 0).eqNullSafe(mark))
-    # Only lines that are not a single object pay for the second parse.
-    as_values = F.from_json(wrapped, "array<string>", JSON_OPTIONS)
-    df = df.withColumn(status, F.when(t == "", F.lit("blank"))
-                       .when(F.coalesce(is_object, F.lit(False)), F.lit("object"))
-                       .when((F.size(as_values) == 2)
-                             & F.get(as_values, 1).eqNullSafe(F.concat(F.lit('{"":'), mark, F.lit("}"))), F.lit("not_object"))
-                       .otherwise(F.lit("malformed")))
-    kinds = F.map_entries(F.get(F.from_json(wrapped, "array<map<string,variant>>", JSON_OPTIONS), 0))
-    texts = F.map_entries(F.get(objs, 0))
-    df = df.withColumn(tmp[2], F.when(
-        F.col(status) == "object",
-        F.zip_with(texts, kinds, lambda a, b: F.struct(
-            a["key"].alias("key"), _variant_kind(b["value"], a["value"]).alias("kind"),
-            a["value"].alias("text")))))
-    # A repeated key keeps its last value: drop an entry when a later one has
-    # the same key.
-    keys = F.transform(zipped, lambda e: e["key"])
-    n = F.size(zipped)
-    last_wins = F.filter(zipped, lambda e, i: ~F.exists(
-        F.slice(keys, i + 2, F.greatest(n - i - 1, F.lit(0))), lambda k: k == e["key"]))
-    df = df.withColumn(entries, F.when(F.col(status) == "object", last_wins)
-                       .otherwise(F.lit(None).cast(ENTRY_TYPE)))
-    return df.drop(*tmp)
+    column ``line`` (see the module docstring); a null line is blank."""
+    # Marked as non-deterministic so that a filter on the status doesn't parse again.
+    facts = F.arrow_udf(_facts, f"status string, entries {ENTRY_TYPE}").asNondeterministic()
+    parsed = df.withColumn(f"__{entries}", facts(F.col(line)))
+    return parsed.withColumns({status: F.col(f"__{entries}.status"), entries: F.col(f"__{entries}.entries")}).drop(f"__{entries}")
 
 
 def entry_of(entries: Column, key: str) -> Column:
@@ -102,8 +105,4 @@ def nested_column(key: str) -> str:
 def with_nested_facts(df: DataFrame, key: str, entries: str = "entries") -> DataFrame:
     """Add ``nested_column(key)``: the entries of the JSON object stored under
     top-level ``key`` (null when absent, null or not an object)."""
-    text_col, status_col = f"__{key}_text", f"__{key}_status"
-    e = entry_of(F.col(entries), key)
-    df = df.withColumn(text_col, F.when(e["kind"] == "object", e["text"]))
-    df = with_json_facts(df, text_col, status=status_col, entries=nested_column(key))
-    return df.drop(text_col, status_col)
+    return df.withColumn(nested_column(key), entry_of(F.col(entries), key)["fields"])

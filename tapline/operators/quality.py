@@ -146,7 +146,9 @@ def ndjson_file_counts(landing_json: DataFrame, contracts: dict[str, Contract])
     # Each line gives one row without a key, which counts, and one for each of its keys: lines are parsed once.
     keys = F.concat(F.array(F.lit(None).cast("string")),
                     F.coalesce(F.transform("entries", lambda e: e["key"]), str_array([])))
-    per_key = (lines.select("dataset", "file", "landing_day", *[c.alias(n) for n, c in flags.items()], F.explode(keys).alias("key"))
+    # The checks come before the explode, else each key would repeat them.
+    checked = lines.select("dataset", "file", "landing_day", *[c.alias(n) for n, c in flags.items()], keys.alias("keys"))
+    per_key = (checked.select("dataset", "file", "landing_day", *flags, F.explode("keys").alias("key"))
                .groupBy("dataset", "file", "landing_day", "key").agg(*[F.count_if(n).alias(n) for n in flags]))
     counts = per_key.groupBy("dataset", "file", "landing_day").agg(
         F.array_sort(F.collect_list("key")).alias("keys"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tapline.contracts import Contract
 from tapline.functions.csv_fields import field_by_name
-from tapline.functions.json_lines import entry_of, nested_column, with_nested_facts
+from tapline.functions.json_lines import ENTRY_TYPE, entry_of, nested_column, with_nested_facts
 from tapline.functions.text import strip_ws
 from tapline.functions.tokens import (FLOAT_PATTERN, INT_PATTERN, csv_token_valid,
                                       iso_date_text_valid, type_family)
@@ -115,5 +115,5 @@ def ndjson_typed(landing_json: DataFrame, contract: Contract,
         "entries", F.when(F.col("status") == "object", F.col("entries"))
         .otherwise(F.raise_error(F.concat(F.lit("not a JSON object: "), F.col("file"),
                                           F.lit(":"), F.col("line_no").cast("string")))
-                   .cast("array<struct<key:string,kind:string,text:string>>")))
+                   .cast(ENTRY_TYPE)))
     return checked.select("dataset", "file", "line_no", *cols)

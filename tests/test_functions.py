@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from tapline.functions.csv_fields import split_csv_line
-from tapline.functions.json_lines import entry_of, with_json_facts
+from tapline.functions.json_lines import entry_of, nested_column, with_json_facts, with_nested_facts
 from tapline.functions.tokens import csv_token_valid, json_value_valid
 
 
@@ -42,6 +42,14 @@ def test_json_facts(spark):
     assert got['{"a": {"b": 1, "b": 2}}'][:2] == ("object", "object")
 
 
+def test_nested_json_facts(spark):
+    lines = ['{"a": {"b": NaN, "c": 1.50, "b": "x"}}', '{"a": {"b": NaN}}', '{"a": {}}', '{"a": 3}', None, '{"a": "\\ud800"}', "[" * 100_000]
+    df = with_nested_facts(with_json_facts(spark.createDataFrame([(x,) for x in lines], "line string"), "line"), "a")
+    got = [(r.status, r.fields and [tuple(f) for f in r.fields]) for r in df.select("status", F.col(nested_column("a")).alias("fields")).collect()]
+    assert got == [("object", [("b", "string", "x"), ("c", "number", "1.50")]), ("object", [("b", "number", "NaN")]),
+                   ("object", []), ("object", None), ("blank", None), ("object", None), ("malformed", None)]
+
+
 def test_csv_tokens(spark):
     rows = [("12", "integer", True), (" 12", "integer", False), ("1.", "float", True),
             (".5", "float", True), ("NaN", "float", False), ("inf", "float", False),
