@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapline.contracts import Contract
 from tapline.operators import quality
 from tapline.operators.landing_views import flat_check
-from tapline.plans.pipeline import Landing, dataset_reports, flat_columns_after_load, load_dataset
+from tapline.plans.pipeline import Landing, dataset_reports, load_flat, table_columns
 
 FLAT_REPORT_SCHEMA = ("dataset string, rows bigint, expected_columns array<string>, "
                       "present_columns array<string>, missing_columns array<string>, "
@@ -25,10 +25,9 @@ def flat_report(spark: SparkSession, landing_csv: DataFrame, landing_json: DataF
         if not c.is_events:
             continue
         ok_files = dataset_reports(landing, c).where(F.col("ok")).select("file")
-        loaded = load_dataset(landing, c, ok_files)
-        present = flat_columns_after_load(c)
+        loaded = load_flat(landing, c, ok_files)
         rows = loaded.agg(F.count(F.lit(1))).first()[0]
-        out.append({**flat_check(name, c.flat_names, present), "rows": rows})
+        out.append({**flat_check(name, c.flat_names, table_columns(loaded)), "rows": rows})
     df = spark.createDataFrame(out, FLAT_REPORT_SCHEMA) if out else spark.createDataFrame([], FLAT_REPORT_SCHEMA)
     df = df.select("dataset", "rows", "expected_columns", "present_columns", "missing_columns",
                    "new_columns", "ok", "failure")
@@ -39,9 +38,11 @@ def flat_report(spark: SparkSession, landing_csv: DataFrame, landing_json: DataF
 def flat_report_generic(spark: SparkSession, landing_csv: DataFrame, landing_json: DataFrame,
                         contracts: dict[str, Contract]) -> DataFrame:
     """Column-set check of every dataset's loaded table (no row count)."""
+    landing = Landing(landing_csv, landing_json, contracts)
     out = []
     for name, c in contracts.items():
-        report = flat_check(name, c.flat_names, flat_columns_after_load(c))
+        ok_files = dataset_reports(landing, c).where(F.col("ok")).select("file")
+        report = flat_check(name, c.flat_names, table_columns(load_flat(landing, c, ok_files)))
         report.pop("failure")
         out.append(report)
     return spark.createDataFrame(

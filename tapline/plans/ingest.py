@@ -2,8 +2,9 @@
 
 Unlike the file-level gate, one bad line does not stop its file: the line is
 written to the quarantine with its reason and raw text, and the other lines
-are typed and appended to the prepared tables.  Writes are keyed by
-``line_id`` and replace whole outputs, so a rerun never loads a line twice.
+are typed and appended to the prepared tables.  Both outputs are kept by
+landing day: a run adds the days it reads and replaces them when it reads them
+again, so a rerun never loads a line twice and earlier days stay.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from tapline.functions.text import strip_ws
 from tapline.functions.tokens import INT_PATTERN, iso_date_text_valid
 from tapline.operators.landing_views import csv_quarantine, ndjson_quarantine
 from tapline.sources import sinks
+from tapline.sources.landing import landing_day
 
 LOADED_SCHEMA = ("line_id bigint, dataset string, day date, position bigint, "
                  "value_prop string, user_id bigint, total double")
@@ -41,8 +43,8 @@ def csv_day() -> Column:
     return F.try_to_date(field_by_name(F.col("header"), F.col("fields"), "pay_date"), "yyyy-MM-dd")
 
 
-def loaded_ndjson_rows(sorted_lines: DataFrame) -> DataFrame:
-    """Typed flat rows of the loaded NDJSON lines (see ``ndjson_quarantine``)."""
+def loaded_ndjson_rows(sorted_lines: DataFrame, *more: Column) -> DataFrame:
+    """Typed flat rows of the loaded NDJSON lines (see ``ndjson_quarantine``), with further columns."""
     loaded = sorted_lines.where(F.col("status") == "loaded")
     ev = entry_of(F.col("entries"), "event_data")
     nested = F.col(nested_column("event_data"))
@@ -53,11 +55,11 @@ def loaded_ndjson_rows(sorted_lines: DataFrame) -> DataFrame:
         F.when(ev["kind"] == "object", _int_value(entry_of(nested, "position"))).alias("position"),
         F.when((ev["kind"] == "object") & (vp["kind"] == "string"), vp["text"]).alias("value_prop"),
         _int_value(entry_of(F.col("entries"), "user_id")).alias("user_id"),
-        F.lit(None).cast("double").alias("total"))
+        F.lit(None).cast("double").alias("total"), *more)
 
 
-def loaded_csv_rows(sorted_lines: DataFrame, contract: Contract) -> DataFrame:
-    """Typed flat rows of the loaded CSV lines, bound by header name."""
+def loaded_csv_rows(sorted_lines: DataFrame, contract: Contract, *more: Column) -> DataFrame:
+    """Typed flat rows of the loaded CSV lines, bound by header name, with further columns."""
     loaded = sorted_lines.where(F.col("status") == "loaded")
 
     def tok(name: str) -> Column:
@@ -69,12 +71,14 @@ def loaded_csv_rows(sorted_lines: DataFrame, contract: Contract) -> DataFrame:
         F.lit(None).cast("bigint").alias("position"),
         tok("value_prop").alias("value_prop"),
         tok("user_id").try_cast("bigint").alias("user_id"),
-        tok("total").try_cast("double").alias("total"))
+        tok("total").try_cast("double").alias("total"), *more)
 
 
-def _write(rows: DataFrame, quarantined: DataFrame, root: str, name: str) -> None:
-    sinks.write_parquet(rows, f"{root}/prepared_lines/{name}")
-    sinks.write_parquet(quarantined, f"{root}/quarantine/{name}")
+def _write(stored: DataFrame, loaded: DataFrame, barred: DataFrame, root: str, name: str) -> None:
+    """Store both kinds of lines under the landing days of ``stored``."""
+    days = [r[0] for r in stored.select(landing_day(F.col("file"))).distinct().collect()]
+    sinks.replace_days(loaded, days, f"{root}/prepared_lines/{name}")
+    sinks.replace_days(barred.withColumn("landing_day", landing_day(F.col("file"))), days, f"{root}/quarantine/{name}")
 
 
 def quarantine_ndjson(landing_json: DataFrame, contracts: dict[str, Contract], root: str) -> DataFrame:
@@ -83,8 +87,7 @@ def quarantine_ndjson(landing_json: DataFrame, contracts: dict[str, Contract], r
     # Decisions and parsed entries are stored once; both outputs read them.
     sinks.write_parquet(sorted_lines, f"{root}/line_status/ndjson")
     stored = spark.read.parquet(f"{root}/line_status/ndjson")
-    typed = loaded_ndjson_rows(stored)
-    _write(typed, stored.where(F.col("status") == "quarantined")
+    _write(stored, loaded_ndjson_rows(stored, landing_day(F.col("file")).alias("landing_day")), stored.where(F.col("status") == "quarantined")
            .select("line_id", "dataset", "file", "line_no", "reason", "line"), root, "ndjson")
     return stored.select("line_id", "dataset", "file", "line_no", "status", "reason")
 
@@ -94,7 +97,7 @@ def quarantine_csv(landing_csv: DataFrame, contract: Contract, root: str) -> Dat
     sorted_lines = csv_quarantine(landing_csv, contract)
     sinks.write_parquet(sorted_lines, f"{root}/line_status/csv")
     stored = spark.read.parquet(f"{root}/line_status/csv")
-    _write(loaded_csv_rows(stored, contract),
+    _write(stored, loaded_csv_rows(stored, contract, landing_day(F.col("file")).alias("landing_day")),
            stored.where(F.col("status") == "quarantined")
            .select("line_id", "file", "line_no", "reason", "line"), root, "csv")
     return stored.select("line_id", "file", "line_no", "status", "reason")

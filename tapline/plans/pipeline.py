@@ -24,18 +24,22 @@ from __future__ import annotations
 import datetime as dt
 import time
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tapline.contracts import Contract
 from tapline.operators import quality
-from tapline.operators.features import OUTPUT_COLUMNS, weekly_features
+from tapline.functions.weeks import week_start
+from tapline.operators.features import OUTPUT_COLUMNS, table_windows, weekly_features
 from tapline.operators.landing_views import flat_check
+from tapline.operators.weeks import HISTORY_SPAN, in_weeks
 from tapline.sources import sinks
 from tapline.sources.landing import landing_day
-from tapline.sources.tables import unnest
-from tapline.sources.typed_landing import csv_typed, ndjson_typed
+from tapline.sources.tables import DATE_COLUMN
+from tapline.sources.typed_landing import UNLOADABLE, flat_typed
 
 PREPARED_SCHEMA = ("dataset string, file string, line_no int, day date, position bigint, "
                    "value_prop string, user_id bigint, total double")
@@ -92,35 +96,22 @@ def write_raw_reports(reports: DataFrame, root: str) -> str:
     return path
 
 
-def load_dataset(landing: Landing, contract: Contract, files: DataFrame) -> DataFrame:
-    """Typed, flattened rows of the given files in the prepared layout."""
-    if contract.format == "csv":
-        typed = csv_typed(landing.csv, contract, files)
-        return typed.select(F.lit(contract.dataset).alias("dataset"), "file", "line_no",
-                            F.col("pay_date").alias("day"),
-                            F.lit(None).cast("bigint").alias("position"), "value_prop",
-                            "user_id", "total")
-    typed = ndjson_typed(landing.json, contract, files)
-    flat = unnest(typed.drop("dataset"))
-    return flat.select(F.lit(contract.dataset).alias("dataset"), "file", "line_no", "day",
-                       "position", "value_prop", "user_id",
-                       F.lit(None).cast("double").alias("total"))
-
-
-def flat_columns_after_load(contract: Contract) -> list[str]:
-    """Columns of the loaded table: events are unnested in place and projected
-    to the declared flat columns that exist (all when none exists)."""
-    cols = []
-    for n, t in contract.raw_columns:
-        if t.startswith("struct<") and contract.is_events:
-            from tapline.sources.typed_landing import struct_fields
-            cols.extend(f for f, _ in struct_fields(t))
-        else:
-            cols.append(n)
-    if contract.is_events:
-        keep = [c for c in contract.flat_names if c in cols]
-        return keep or cols
-    return cols
+def load_flat(landing: Landing, contract: Contract, files: DataFrame) -> DataFrame:
+    """The loaded table: file, line_no and the contract's flat columns of the given files."""
+    return flat_typed(landing.csv if contract.format == "csv" else landing.json, contract, files)
+
+
+def table_columns(flat: DataFrame) -> list[str]:
+    """Columns of a loaded table, without those that tell where a row landed."""
+    return [c for c in flat.columns if c not in ("file", "line_no", UNLOADABLE)]
+
+
+def shared_layout(flat: DataFrame, dataset: str) -> DataFrame:
+    """Flat rows of any dataset in the columns that all share; absent ones are null."""
+    flat = flat.withColumnRenamed("pay_date", "day")
+    types = {f.name: f.dataType for f in T._parse_datatype_string(PREPARED_SCHEMA).fields}
+    return flat.withColumn("dataset", F.lit(dataset)).select(
+        *[F.col(n) if n in flat.columns or n == "dataset" else F.lit(None).cast(t).alias(n) for n, t in types.items()])
 
 
 def gated_load(spark: SparkSession, landing: Landing, root: str,
@@ -143,18 +134,17 @@ def gated_load(spark: SparkSession, landing: Landing, root: str,
             raise GateFailure(name, "raw", path, "no readable file in the window")
         if n_failed:
             raise GateFailure(name, "raw", path, f"{n_failed} of {n_files} files failed")
-        rows = load_dataset(window, contract, verdicts.select("file"))
-        present = flat_columns_after_load(contract)
+        flat = load_flat(window, contract, verdicts.select("file"))
         if contract.is_events:
-            report = flat_check(name, contract.flat_names, present)
+            report = flat_check(name, contract.flat_names, table_columns(flat))
             flat_path = f"{root}/reports/flat/{name}"
             spark.createDataFrame([report], FLAT_REPORT_SCHEMA).write.mode("overwrite").json(flat_path)
             if not report["ok"]:
                 raise GateFailure(name, "flat", flat_path, report["failure"])
         try:
-            sinks.write_parquet(rows, f"{prepared}/{name}")
+            sinks.write_parquet(shared_layout(flat, name), f"{prepared}/{name}")
         except Exception as exc:
-            if "[CAST_" not in str(exc) and "CANNOT_PARSE" not in str(exc):
+            if "[USER_RAISED_EXCEPTION]" not in str(exc):
                 raise  # a lost executor or full disk is no fault of the data
             raise GateFailure(name, "load", path, str(exc).splitlines()[0]) from exc
     parts = [spark.read.parquet(f"{prepared}/{n}") for n in landing.contracts]
@@ -175,6 +165,24 @@ def prepared_as_tables(prepared: DataFrame) -> dict[str, DataFrame]:
     return {"prints": ev("prints"), "taps": ev("taps"), "pays": pays}
 
 
+def prepare_tables(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Store the rows that weekly features can use, and a report of their number.
+
+    Those are the rows of each table's newest observed weeks, and undated ones,
+    which count as a week of their own; older history is not copied.
+    """
+    prepared = {}
+    for name, window in table_windows(tables).items():
+        day = F.col(DATE_COLUMN[name])
+        needed = tables[name].where(in_weeks(day, window.observed[-HISTORY_SPAN:]) | day.isNull())
+        prepared[name] = sinks.replace(needed, f"{root}/prepared/{name}")
+    counts = reduce(DataFrame.unionByName, [
+        df.groupBy(week_start(F.col(DATE_COLUMN[name])).alias("week_start")).agg(F.count("*").alias("rows"))
+        .select(F.lit(name).alias("table_name"), "week_start", "rows") for name, df in prepared.items()])
+    counts.write.mode("overwrite").json(f"{root}/reports/load")
+    return prepared
+
+
 def export_features(features: DataFrame, folder: str) -> DataFrame:
     """Write the feature rows as Parquet and as headed CSV, replacing earlier
     output, and return them read back from the Parquet copy.

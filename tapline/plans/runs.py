@@ -320,35 +320,38 @@ def read_error_report(spark: SparkSession, folder: str) -> DataFrame:
 def gated_load(spark: SparkSession, folder: str, first: dt.date | None = None,
                last: dt.date | None = None) -> DataFrame:
     """Prepared rows of all datasets, or no rows when a dataset fails its gate
-    (the failure is in the written reports and in ``last_failure``)."""
+    (the failure is in the written reports and in the run's status)."""
     from tapline.plans import pipeline
     landing = pipeline.Landing(*_landing(spark, folder))
-    try:
-        return pipeline.gated_load(spark, landing, output_root(spark), first, last)
-    except pipeline.GateFailure as failure:
-        _record_failure(spark, failure)
-        return spark.createDataFrame([], pipeline.PREPARED_SCHEMA)
+    return _gated(spark, lambda: pipeline.gated_load(spark, landing, output_root(spark), first, last), pipeline.PREPARED_SCHEMA)
 
 
 def end_to_end_run(spark: SparkSession, folder: str, first: dt.date | None = None,
                    last: dt.date | None = None) -> DataFrame:
     """Exported feature rows of the landed files, or no rows (and no export)
-    when a stage fails."""
+    when a stage fails; the run's status tells which."""
     from tapline.plans import pipeline
     landing = pipeline.Landing(*_landing(spark, folder))
-    try:
-        return pipeline.end_to_end(spark, landing, output_root(spark), first, last)
-    except pipeline.GateFailure as failure:
-        _record_failure(spark, failure)
-        return spark.createDataFrame([], pipeline.FEATURE_SCHEMA)
+    return _gated(spark, lambda: pipeline.end_to_end(spark, landing, output_root(spark), first, last), pipeline.FEATURE_SCHEMA)
+
 
+def _gated(spark: SparkSession, job, schema: str) -> DataFrame:
+    """Result of ``job``, or no rows after a failed gate.
 
-def _record_failure(spark: SparkSession, failure) -> None:
-    """Keep the last failure where callers of a DataFrame-returning job can
-    find it: a one-row status file beside the reports."""
-    spark.createDataFrame([(failure.dataset, failure.stage, failure.report, str(failure))],
-                          "dataset string, stage string, report string, message string") \
-        .write.mode("overwrite").json(f"{output_root(spark)}/last_failure")
+    Callers of a job that returns a DataFrame find the outcome in ``run_status``
+    beside the reports: one row, replaced by every run, whose ``ok`` is true or
+    whose other columns name the dataset, the stage and the report that failed.
+    """
+    from tapline.plans import pipeline
+    status = (True, None, None, None, None)
+    try:
+        out = job()
+    except pipeline.GateFailure as failure:
+        status = (False, failure.dataset, failure.stage, failure.report, str(failure))
+        out = spark.createDataFrame([], schema)
+    (spark.createDataFrame([status], "ok boolean, dataset string, stage string, report string, message string")
+     .write.mode("overwrite").json(f"{output_root(spark)}/run_status"))
+    return out
 
 
 def feature_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,13 +373,15 @@ def dated_export(spark: SparkSession, folder: str, run_date: dt.date | None = No
 
 
 def scheduled_rerun(spark: SparkSession, folder: str, retries: int = 1) -> DataFrame:
-    """One scheduled run: recompute the features from all current rows, export
-    both formats (replacing any partial output), retry once after a failure."""
+    """One scheduled run: prepare the current rows that features need, report
+    them, compute the features from the prepared tables and export both formats
+    (replacing any partial output); retry once after a failure."""
     from tapline.plans import pipeline
+    root = f"{output_root(spark)}/scheduled"
 
     def job():
-        return pipeline.export_features(features.weekly_features(read_typed(spark, folder)),
-                                        f"{output_root(spark)}/scheduled")
+        prepared = pipeline.prepare_tables(read_typed(spark, folder), root)
+        return pipeline.export_features(features.weekly_features(prepared), root)
     return pipeline.with_retry(job, retries)
 
 

@@ -30,7 +30,8 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # What an unquoted empty field becomes; unlike "", it tells null from the empty string.
+    "nullValue": "\0",
     "emptyValue": "",
     "dateFormat": "yyyy-MM-dd",
     "multiLine": "true",
@@ -52,6 +53,20 @@ def replace(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def replace_days(df: DataFrame, days: list, path: str) -> None:
+    """Write ``df`` in place of what ``path`` holds for ``days``, its only
+    values of landing_day; other days stay.  A day that had rows and has none
+    now becomes an empty partition."""
+    spark = df.sparkSession
+    write_parquet(df, path, ["landing_day"])
+    kept = spark.read.schema(df.schema).parquet(path).select("landing_day").distinct()
+    now = {r[0] for r in df.select("landing_day").distinct().collect()}
+    for (day,) in kept.collect():
+        if day in days and day not in now:
+            partition = "__HIVE_DEFAULT_PARTITION__" if day is None else day
+            df.drop("landing_day").limit(0).write.mode("overwrite").parquet(f"{path}/landing_day={partition}")
+
+
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     w = df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS)
     if partition_by:
