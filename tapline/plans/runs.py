@@ -428,3 +428,44 @@ def streaming_raw_validation(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from tapline.streaming import jobs
     return jobs.streaming_ingest(spark, folder)
+
+
+def csv_date_inference_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Date tokens of each CSV file that its own prevailing form doesn't read."""
+    from tapline.operators.date_audit import date_form_audit
+    landing_csv, _, contracts = _landing(spark, folder)
+    return date_form_audit(landing_csv, _csv_contract(contracts))
+
+
+def renamed_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Proposed replacement of every declared column that a landed file lacks; the
+    files' reports are stored first."""
+    from tapline.operators.renames import renamed_columns as propose
+    landing_csv, landing_json, contracts = _landing(spark, folder)
+    reports = sinks.replace(raw_reports(spark, folder), f"{output_root(spark)}/rename_reports")
+    return propose(landing_csv, landing_json, contracts, reports)
+
+
+def volume_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing days with unusually few or many rows for their weekday."""
+    from tapline.operators import volume
+    return volume.volume_alarms(read_table(spark, folder, "landing_csv"), read_table(spark, folder, "landing_json"))
+
+
+def partner_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed payment lines of all partners, or why a line can't be loaded; both kinds are stored."""
+    from tapline.contracts import load_contracts
+    from tapline.plans import partners
+    contract = _csv_contract(load_contracts(read_table(spark, folder, "schema_catalog")))
+    return partners.load_partner_files(read_table(spark, folder, "landing_partner"), contract, f"{output_root(spark)}/partners")
+
+
+def contract_proposal(spark: SparkSession, folder: str) -> DataFrame:
+    """Proposed contracts of all landed sources, declared or not."""
+    from pyspark.sql import functions as F
+
+    from tapline.operators.proposals import propose_contracts
+    columns = ["dataset", "file", "line_no", "line_id", "line"]
+    declared = read_table(spark, folder, "landing_csv").withColumn("dataset", F.lit("pays")).select(*columns)
+    partners = read_table(spark, folder, "landing_partner").withColumn("dataset", F.col("partner")).select(*columns)
+    return propose_contracts(declared.unionByName(partners), read_table(spark, folder, "landing_json"))
