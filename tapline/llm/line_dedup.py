@@ -73,13 +73,13 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
             x["i"].alias("i"), F.xxhash64(x["line"]).alias("a"), F.hash(x["line"]).alias("b"))).alias("lines"), "runs")
         .select("doc_id", "text_hash", F.explode(F.concat(F.expr(_WINDOWS), "runs")).alias("w"))
         .select("doc_id", "text_hash", "w.*"))
-    place = F.struct("doc_id", "begin", "text_hash")
+    place = F.struct("doc_id", "begin", "text_hash", "end")
     repeated = store(windows.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min(place).alias("first"))
                      .where("n > 1").select("h1", "h2", "first"))
     # Both sides are plain stored tables: a very common passage is a skewed key that Spark splits.
-    # A run of words that overlaps its own first occurrence, as in one word said over and over, stays too.
+    # What overlaps its own first occurrence, as in one word or line said over and over, stays too.
     kept = (F.struct("doc_id", "text_hash").eqNullSafe(F.struct("first.doc_id", "first.text_hash"))
-            & (F.col("begin") < F.col("first.begin") + F.when(F.col("by_word"), RUN).otherwise(1)))
+            & (F.col("begin") <= F.col("first.end")))
     later = windows.join(repeated, ["h1", "h2"]).where(~kept)
     return later.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("by_word", "begin", "end")).alias("spans"))
 

@@ -25,8 +25,8 @@ def _share(children: DataFrame, parent: list[str]) -> DataFrame:
     before = F.sum("capacity").over(order) - F.col("capacity")
     rest = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
     full = F.col("fill") * F.col("rest") <= F.col("budget") - F.col("before")
-    spread = ((F.col("budget") - F.coalesce(F.sum(F.when(F.col("full"), F.col("capacity"))).over(siblings), F.lit(0)))
-              / F.sum(F.when(~F.col("full"), F.col("weight"))).over(siblings))
+    spread = F.try_divide(F.col("budget") - F.coalesce(F.sum(F.when(F.col("full"), F.col("capacity"))).over(siblings), F.lit(0)),
+                          F.sum(F.when(~F.col("full"), F.col("weight"))).over(siblings))
     return (children.withColumn("fill", fill).withColumn("before", before).withColumn("rest", rest)
             .withColumn("full", full & (F.col("weight") > 0))
             .withColumn("budget", F.when(F.col("full"), F.col("capacity"))
@@ -61,8 +61,9 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[s
     white space); no document is used more than ``max_epochs`` times.
 
     Returns all columns of ``documents`` and mix_epoch, with one row for each
-    use.  Rows with equal doc_id are drawn together; null and empty texts hold no
-    tokens and come along with their leaf's epochs.
+    use; a column mix_epoch of ``documents`` is replaced.  Rows with equal doc_id
+    are drawn together; null and empty texts hold no tokens and come along with
+    their leaf's epochs.  A leaf without tokens gives nothing.
     """
     names = [f"level{i}" for i in range(len(levels))]
     keys = [F.coalesce(c.cast("string"), F.lit("none")).alias(n) for n, c in zip(names, levels.values())]
@@ -71,7 +72,7 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[s
     leaves = store(measured.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("rows")))
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
     plan = store(leaves.join(leaf_budgets(leaves, names, weights, share * total, max_epochs), names)
-                 .withColumn("epochs", F.coalesce(F.floor(F.col("budget") / F.col("tokens") + 1e-9), F.lit(0)))
+                 .withColumn("epochs", F.coalesce(F.floor(F.try_divide("budget", "tokens") + 1e-9), F.lit(0)))
                  .withColumn("remainder", F.greatest(F.col("budget") - F.col("epochs") * F.col("tokens"), F.lit(0.0)))
                  .withColumn("buckets", F.ceil(F.col("rows") / BUCKET_ROWS))
                  .select(*names, "epochs", "remainder", "buckets"))
@@ -98,5 +99,5 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[s
     place = F.pmod(F.xxhash64(F.lit(seed), F.col("_epochs"), F.col("doc.doc_id")), F.lit(1 << 40))
     uses = F.col("_epochs") + (place <= F.col("_last")).cast("long")
     return (doc.join(cuts, [F.col(n) == F.col(f"_{n}") for n in names]).withColumn("_uses", uses).where("_uses > 0")
-            .select(*[F.col(f"doc.`{c}`").alias(c) for c in documents.columns],
+            .select(*[F.col(f"doc.`{c}`").alias(c) for c in documents.columns if c.lower() != "mix_epoch"],
                     F.explode(F.sequence(F.lit(1).cast("long"), F.col("_uses"))).alias("mix_epoch")))
