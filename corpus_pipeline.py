@@ -38,8 +38,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
     """Drop documents that hold ten consecutive words, or the whole, of a benchmark item."""
     found = decontamination.find_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     hit = found.where("n_hit > 0").select(F.struct("doc_id", "text_hash").alias("place"))
-    own = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    return docs.join(hit, own.eqNullSafe(F.col("place")), "left_anti")
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    own = F.struct(F.col("doc.doc_id").alias("doc_id"), F.xxhash64("doc.text").alias("text_hash"))
+    return whole.join(hit, own.eqNullSafe(F.col("place")), "left_anti").select("doc.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
