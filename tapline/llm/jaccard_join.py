@@ -121,20 +121,21 @@ def _neighbours(percent: int):
     return chain
 
 
-def _set_of(width: int, wanted: np.ndarray):
-    """The set, and a bitmap of its size, of each text whose id passes the filter, else null."""
-    def ngrams(id_hash: pa.Array, text: pa.Array) -> pa.Array:
+def _sets_of(width: int, wanted: np.ndarray, whole: bool):
+    """The set's size with the whole set or a bitmap of its size, for each text whose id passes the filter, else null."""
+    def sets(id_hash: pa.Array, text: pa.Array) -> pa.Array:
         out: list[dict | None] = [None] * len(text)
         rows = np.flatnonzero(may_contain(wanted, np.asarray(id_hash).view(np.uint64)))
         for words in split_words(text.take(pa.array(rows)), SPACE_SEPARATED):
             values, bounds = _ngrams(words, width)
             for row, a, b in zip(rows[words.first_row:].tolist(), bounds[:-1], bounds[1:]):
                 own = np.unique(values[a:b])
-                bits = np.zeros(1 << max(6, int(8 * len(own) - 1).bit_length()), np.uint8)
-                bits[(own % np.uint64(len(bits))).astype(np.int64)] = 1
-                out[row] = {"bitmap": np.packbits(bits, bitorder="little").tobytes(), "ngrams": own.tobytes()}
-        return pa.array(out, pa.struct([("bitmap", pa.binary()), ("ngrams", pa.binary())]))
-    return ngrams
+                if not whole:
+                    bits = np.zeros(1 << max(6, int(8 * len(own) - 1).bit_length()), np.uint8)
+                    bits[(own % np.uint64(len(bits))).astype(np.int64)] = 1
+                out[row] = {"n": len(own), "data": own.tobytes() if whole else np.packbits(bits, bitorder="little").tobytes()}
+        return pa.array(out, pa.struct([("n", pa.int64()), ("data", pa.binary())]))
+    return sets
 
 
 def _reaches(percent: int):
@@ -176,18 +177,22 @@ def _may_reach(percent: int):
 
 
 def _links(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of document ids whose full sets reach the threshold."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    wanted = hash_bitmap(ids.select(F.xxhash64("id").alias("hash")))
-    make = F.arrow_udf(_set_of(width, wanted), "struct<bitmap:binary,ngrams:binary>")
-    sets = store(documents.where("doc_id is not null").select("doc_id", make(F.xxhash64("doc_id"), "text").alias("s"))
-                 .where("s is not null").select("doc_id", (F.octet_length("s.ngrams") / 8).cast("long").alias("n"), "s.*"))
-    # Bitmaps take an eighth of the sets' size; only pairs that they leave open carry whole sets.
-    close = store(pairs.join(sets.select("doc_id", "bitmap", "n").toDF("a", "left", "n"), "a")
-                  .join(sets.select("doc_id", "bitmap", "n").toDF("b", "right", "m"), "b")
+    """The pairs (a, b) of document ids whose full sets reach the threshold.
+
+    Bitmaps take an eighth of the sets' size and rule most pairs out.  Whole sets
+    are then made, in another pass over the texts, for the few documents left.
+    """
+    def sets(among: DataFrame, whole: bool) -> DataFrame:
+        wanted = hash_bitmap(among.select(F.explode(F.array("a", "b")).alias("id")).select(F.xxhash64("id").alias("hash")))
+        make = F.arrow_udf(_sets_of(width, wanted, whole), "struct<n:bigint,data:binary>")
+        return store(documents.where("doc_id is not null").select("doc_id", make(F.xxhash64("doc_id"), "text").alias("s"))
+                     .where("s is not null").select("doc_id", "s.data", "s.n"))
+
+    bitmaps = sets(pairs, False)
+    close = store(pairs.join(bitmaps.toDF("a", "left", "n"), "a").join(bitmaps.toDF("b", "right", "m"), "b")
                   .where(F.arrow_udf(_bitmaps_reach(percent), "boolean")("left", "n", "right", "m")).select("a", "b").distinct())
-    both = (close.join(sets.select("doc_id", "ngrams").toDF("a", "left"), "a")
-            .join(sets.select("doc_id", "ngrams").toDF("b", "right"), "b"))
+    whole = sets(close, True).drop("n")
+    both = close.join(whole.toDF("a", "left"), "a").join(whole.toDF("b", "right"), "b")
     return store(both.where(F.arrow_udf(_reaches(percent), "boolean")("left", "right")).select("a", "b"))
 
 
