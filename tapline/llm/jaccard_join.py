@@ -131,7 +131,7 @@ def _sets_of(width: int, wanted: np.ndarray, whole: bool):
             for row, a, b in zip(rows[words.first_row:].tolist(), bounds[:-1], bounds[1:]):
                 own = np.unique(values[a:b])
                 if not whole:
-                    bits = np.zeros(1 << max(6, int(8 * len(own) - 1).bit_length()), np.uint8)
+                    bits = np.zeros(1 << max(6, int(2 * len(own) - 1).bit_length()), np.uint8)
                     bits[(own % np.uint64(len(bits))).astype(np.int64)] = 1
                 out[row] = {"n": len(own), "data": own.tobytes() if whole else np.packbits(bits, bitorder="little").tobytes()}
         return pa.array(out, pa.struct([("n", pa.int64()), ("data", pa.binary())]))
@@ -179,11 +179,11 @@ def _may_reach(percent: int):
 def _links(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of document ids whose full sets reach the threshold.
 
-    Bitmaps take an eighth of the sets' size and rule most pairs out.  Whole sets
+    Bitmaps of two to four bits for each n-gram rule most pairs out.  Whole sets
     are then made, in another pass over the texts, for the few documents left.
     """
     def sets(among: DataFrame, whole: bool) -> DataFrame:
-        wanted = hash_bitmap(among.select(F.explode(F.array("a", "b")).alias("id")).select(F.xxhash64("id").alias("hash")))
+        wanted = hash_bitmap(among.select(F.xxhash64("a").alias("hash")).union(among.select(F.xxhash64("b"))))
         make = F.arrow_udf(_sets_of(width, wanted, whole), "struct<n:bigint,data:binary>")
         return store(documents.where("doc_id is not null").select("doc_id", make(F.xxhash64("doc_id"), "text").alias("s"))
                      .where("s is not null").select("doc_id", "s.data", "s.n"))
