@@ -1,8 +1,8 @@
 """Groups of documents whose sets of word n-grams overlap by a Jaccard threshold.
 
 Equal sets count as one.  Two sets can only reach the threshold if they share an
-n-gram among the first few of each in a common order, with widespread n-grams
-last; documents meet by these.  In such a bucket, documents of similar size are
+n-gram among the first few of each in a common order, the rarest first;
+documents meet by these.  In such a bucket, documents of similar size are
 linked in a chain first, so that large groups of near copies hang together after
 few comparisons.  Buckets that still hold several groups are then searched by
 signature trees: nodes hold the union of bitmaps and the size range of the sets
@@ -27,8 +27,8 @@ from tapline.llm.word_hashes import SPACE_SEPARATED, Words, split_words
 
 BITMAP_BYTES = 256
 LEAF, FANOUT = 8, 4
-WIDESPREAD = 1000  # n-grams in more than one of so many documents come last in the order
-COUNTED_AT_ONCE = 1_000_000  # n-grams counted together when looking for widespread ones
+FREQUENCY_CELLS = 1 << 20  # counts that order n-grams by rarity, four megabytes
+CELLS_IN_ROW = 1 << 14
 STRIP = 16384  # node pairs whose bitmaps are compared at once
 TREE_ROWS = 2000  # sets in one tree; larger buckets are cut into blocks that meet pairwise
 
@@ -45,55 +45,59 @@ def _ngrams(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[whole] >> np.uint64(1), bounds
 
 
-def _common_ngrams(width: int):
-    def often(parts: list[np.ndarray]) -> pa.RecordBatch:
-        ngrams, counts = np.unique(np.concatenate(parts), return_counts=True)
-        keep = counts >= 4
-        return pa.record_batch({"ngram": ngrams[keep].view(np.int64), "n": counts[keep].astype(np.int64)})
-
+def _count_ngrams(width: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.zeros(0, np.uint64)]
+        cells = np.zeros(FREQUENCY_CELLS, np.int64)
         for batch in batches:
             for words in split_words(batch["text"], SPACE_SEPARATED):
-                parts.append(_ngrams(words, width)[0])
-                if sum(map(len, parts)) > COUNTED_AT_ONCE:
-                    yield often(parts)
-                    parts = parts[:1]
-        yield often(parts)
+                cells += np.bincount(_cell(_ngrams(words, width)[0]), minlength=FREQUENCY_CELLS)
+        if cells.any():
+            parts = np.minimum(cells, 65535).astype(np.uint16).reshape(-1, CELLS_IN_ROW)
+            yield pa.record_batch({"part": np.arange(len(parts)), "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
     return count
 
 
-def _widespread(documents: DataFrame, width: int) -> np.ndarray:
-    """N-grams found over ``1 / WIDESPREAD`` times as often as there are documents.
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
+            totals[part] = totals.get(part, 0) + np.frombuffer(counts, np.uint16).astype(np.int64)
+    counts = [np.minimum(t, 2**32 - 1).astype(np.uint32).tobytes() for t in totals.values()]
+    yield pa.record_batch({"part": pa.array(totals, pa.int64()), "counts": pa.array(counts, pa.binary())})
+
+
+def _cell(ngrams: np.ndarray) -> np.ndarray:
+    return (ngrams % np.uint64(FREQUENCY_CELLS)).astype(np.int64)
+
+
+def _frequencies(documents: DataFrame, width: int) -> np.ndarray:
+    """How often n-grams occur in all texts, added up over those that share a cell.
 
-    Their number is at most ``WIDESPREAD`` times the mean length of a text.  The
-    order they define only has to be the same for all documents, so counting
-    those that repeat within a few thousand texts is enough.
+    The order that the counts define only has to be the same for all documents,
+    so shared cells cost some time at most, never a link.
     """
-    n = documents.count()
-    counted = store(documents.select("text").mapInArrow(_common_ngrams(width), "ngram bigint, n bigint"))
-    often = counted.groupBy("ngram").agg(F.sum("n").alias("n")).where(F.col("n") >= max(8, n / WIDESPREAD))
-    return np.sort(np.asarray(often.toArrow()["ngram"], np.int64).view(np.uint64))
+    rows = "part bigint, counts binary"
+    parts = (documents.select("text").mapInArrow(_count_ngrams(width), rows)
+             .repartition("part").mapInArrow(_add_counts, rows).toArrow().sort_by("part"))
+    counts = np.frombuffer(b"".join(parts["counts"].to_pylist()), np.uint32)
+    return counts if len(counts) else np.zeros(FREQUENCY_CELLS, np.uint32)
 
 
-def _profiles(width: int, percent: int, widespread):
+def _profiles(width: int, percent: int, frequencies):
     """Size, two fingerprints, leading n-grams and bitmap of each text's set."""
     def profile(text: pa.Array) -> pa.Array:
-        last, out = widespread.value, []
+        counts, out = frequencies.value, []
         for words in split_words(text, SPACE_SEPARATED):
             ngrams, bounds = _ngrams(words, width)
-            if len(last):
-                at = np.minimum(np.searchsorted(last, ngrams), len(last) - 1)
-                ngrams = ngrams | ((last[at] == ngrams).astype(np.uint64) << np.uint64(63))
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                ordered = np.unique(ngrams[a:b])
-                n = len(ordered)
-                plain = ordered & np.uint64((1 << 63) - 1)
+                plain = np.unique(ngrams[a:b])
+                n = len(plain)
+                rarest = np.argsort(counts[_cell(plain)], kind="stable")[:n - (n * percent + 99) // 100 + 1]
                 bits = np.zeros(BITMAP_BYTES * 8, np.uint8)
                 bits[(plain % np.uint64(len(bits))).astype(np.int64)] = 1
                 out.append({"n": n, "f1": int(plain.sum().view(np.int64)) if n else 0,
                             "f2": int((plain * (plain >> np.uint64(7))).sum().view(np.int64)) if n else 0,
-                            "leading": ordered[:n - (n * percent + 99) // 100 + 1].view(np.int64) if n else [],
+                            "leading": plain[rarest].view(np.int64) if n else [],
                             "bits": np.packbits(bits).tobytes()})
         return pa.array(out, pa.struct([("n", pa.int64()), ("f1", pa.int64()), ("f2", pa.int64()),
                                         ("leading", pa.list_(pa.int64())), ("bits", pa.binary())]))
@@ -301,8 +305,8 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     linked with nothing and has a null component.
     """
     spark = documents.sparkSession
-    widespread = spark.sparkContext.broadcast(_widespread(documents, width))
-    profile = F.arrow_udf(_profiles(width, percent, widespread),
+    frequencies = spark.sparkContext.broadcast(_frequencies(documents, width))
+    profile = F.arrow_udf(_profiles(width, percent, frequencies),
                           "struct<n:bigint,f1:bigint,f2:bigint,leading:array<bigint>,bits:binary>")
     profiles = store(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), profile("text").alias("p"))
                      .select("doc_id", "text_hash", "p.*"))
