@@ -9,14 +9,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapline.functions.weeks import week_start
-from tapline.sources.tables import TYPED_TABLES, activity
+from tapline.sources.tables import activity
 
 # Relative standard deviation of the HLL++ sketch; 0.5% keeps every group well
 # inside a 5% error bound.
@@ -31,49 +29,50 @@ def approx_distinct_users(tables: dict[str, DataFrame], rsd: float = DISTINCT_RS
 
 
 def _misra_gries(k: int):
-    """mapInPandas body: one Misra-Gries summary (<= k counters) per partition."""
+    """mapInPandas body: at most k user counters for each table, and its rows under a null user."""
     def run(batches):
-        summary = pd.Series(dtype="int64")
+        rows: dict[str, int] = {}
+        counters: dict[str, pd.Series] = {}
         for pdf in batches:
-            counts = pdf["user_id"].dropna().astype("int64").value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > k:
-                # Subtracting the (k+1)-th largest count keeps at most k
-                # counters and under-counts any user by at most n / (k + 1).
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        if len(summary):
-            yield pd.DataFrame({"user_id": summary.index.astype("int64"),
-                                "c": summary.values.astype("int64")})
+            for table, users in pdf.groupby("table_name")["user_id"]:
+                rows[table] = rows.get(table, 0) + len(users)
+                counts = users.dropna().astype("int64").value_counts()
+                kept = counters.get(table, counts[:0]).add(counts, fill_value=0).astype("int64")
+                if len(kept) > k:
+                    # Subtracting the (k+1)-th largest count keeps at most k
+                    # counters and under-counts any user by at most n / (k + 1).
+                    cut = kept.nlargest(k + 1).iloc[-1]
+                    kept = kept[kept > cut] - cut
+                counters[table] = kept
+        for table, kept in counters.items():
+            yield pd.DataFrame({"table_name": table, "user_id": pd.array([None, *kept.index], "Int64"),
+                                "c": [rows[table], *kept]})
     return run
 
 
-def approx_top_users(tables: dict[str, DataFrame], share: float = 0.01,
-                     error: float = 0.001) -> DataFrame:
-    """Users above ``share`` of a table's rows, with counts at most ``error``
-    of the rows below the exact count (never above).
+def heavy_user_counters(tables: dict[str, DataFrame], error: float = 0.001) -> DataFrame:
+    """table_name, user_id and c: rows of frequent users, ``error`` of the table's
+    rows below the exact count at most and never above; a null user_id holds all rows.
+
+    One pass over all tables, with 1 / ``error`` counters a table in each task.
+    The tasks' counters add up, and so do their errors, each bounded by its own rows.
+    """
+    return (activity(tables).select("table_name", "user_id")
+            .mapInPandas(_misra_gries(int(round(1 / error))), "table_name string, user_id bigint, c bigint")
+            .groupBy("table_name", "user_id").agg(F.sum("c").alias("c")))
+
+
+def heavy_users(counters: DataFrame, share: float = 0.01) -> DataFrame:
+    """Users above ``share`` of a table's rows, from stored counters.
 
-    With k = 1 / error counters the merged summary under-counts by at most
-    error * n.  Listing estimates above the midpoint of ``share / 2`` and
-    ``share`` therefore keeps every user above ``share`` and drops every user
-    at or below ``share / 2`` (for error < share / 4).
+    Listing those above the middle of ``share / 2`` and ``share`` keeps every
+    user above ``share`` and drops every user at or below ``share / 2``, for
+    counters with an error below ``share / 4``.
     """
-    k = int(round(1 / error))
-    parts = []
-    for table in TYPED_TABLES:
-        users = tables[table].select("user_id")
-        n = users.count()
-        local = users.mapInPandas(_misra_gries(k), "user_id bigint, c bigint")
-        merged = local.groupBy("user_id").agg(F.sum("c").alias("c"))
-        # Merging summaries: subtract the (k+1)-th largest merged counter
-        # (a distributed top-k of at most k + 1 rows).
-        top = [r.c for r in merged.orderBy(F.desc("c")).limit(k + 1).collect()]
-        cut = top[-1] if len(top) > k else 0
-        threshold = (share + share / 2) / 2 * n
-        parts.append(merged.select(F.lit(table).alias("table_name"), "user_id",
-                                   (F.col("c") - F.lit(cut)).cast("bigint").alias("est_rows"))
-                     .where(F.col("est_rows") > F.lit(threshold)))
-    return reduce(DataFrame.unionByName, parts)
+    totals = counters.where("user_id is null").select("table_name", F.col("c").alias("n"))
+    return (counters.where("user_id is not null").join(F.broadcast(totals), "table_name")
+            .where(F.col("c") > 0.75 * share * F.col("n"))
+            .select("table_name", "user_id", F.col("c").alias("est_rows")))
 
 
 QUANTILES = [0.5, 0.9, 0.99]

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapline.operators import attribution, drift, features, profiling, weeks
+from tapline.operators import attribution, drift, features, profiling, ranking, reach, weeks
 from tapline.session import checkpoint_dir
 from tapline.sources import sinks
 from tapline.sources.tables import read_table, read_typed
@@ -51,6 +51,17 @@ def payment_attribution(spark: SparkSession, folder: str, days: int = 21) -> Dat
     return attribution.payment_attribution(read_typed(spark, folder), days)
 
 
+def span_reach(spark: SparkSession, folder: str, last_week: dt.date | None = None) -> DataFrame:
+    """Users reached by each offer over spans of weeks, from stored weekly sketches."""
+    sketches = sinks.replace(reach.weekly_sketches(read_table(spark, folder, "prints")),
+                             f"{output_root(spark)}/weekly_reach")
+    return reach.span_reach(sketches, last_week)
+
+
+def offer_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return ranking.offer_ranking(read_typed(spark, folder))
+
+
 def print_click_flag(spark: SparkSession, folder: str) -> DataFrame:
     return features.print_click_flag(read_typed(spark, folder))
 
@@ -392,7 +403,9 @@ def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_users(spark: SparkSession, folder: str) -> DataFrame:
     from tapline.operators import approx
-    return approx.approx_top_users(read_typed(spark, folder))
+    counters = sinks.replace(approx.heavy_user_counters(read_typed(spark, folder)),
+                             f"{output_root(spark)}/heavy_user_counters")
+    return approx.heavy_users(counters)
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
