@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -145,22 +146,24 @@ def _scan(sentences: dict[str, str], rules: list[tuple[str, list[str]]], max_gap
         out = []
         for t in text.cast(pa.binary()).to_pylist():
             seen = [(i, name) for _, i, name in find(t)] if t and opening.search(t) else []
-            found = []
+            found, fitting = [], defaultdict(list)
             for licence, rule in rules if seen else []:
                 for start, (first, name) in enumerate(seen):
                     last, need = first, 1
                     if name != rule[0]:
                         continue
-                    for i, other in seen[start + 1:]:
+                    for at in range(start + 1, len(seen)):
+                        i, other = seen[at]
                         if need == len(rule) or i - last > max_gap + 1:
                             break
                         if other == rule[need]:
                             last, need = i, need + 1
                     if need == len(rule):
+                        fitting[start].append(rule)
                         found.append((start, rule, {"license": licence, "first_sentence": first, "last_sentence": last}))
             # A notice that goes on to fit a longer rule is of that licence only.
             whole = [notice for start, rule, notice in found
-                     if not any(start == s and len(r) > len(rule) and r[:len(rule)] == rule for s, r, _ in found)]
+                     if not any(len(r) > len(rule) and r[:len(rule)] == rule for r in fitting[start])]
             out.append(sorted(whole, key=lambda x: (x["first_sentence"], x["license"])))
         return pa.array(out, pa.list_(pa.struct([("license", pa.string()), ("first_sentence", pa.int32()),
                                                  ("last_sentence", pa.int32())])))

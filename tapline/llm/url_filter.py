@@ -49,8 +49,7 @@ def _characters(url: Column) -> Column:
 
 def _runs(chars: str) -> Column:
     """Every run of a character and the three before it."""
-    return F.explode(F.transform(F.sequence(F.lit(1), F.length(chars) - ORDERS + 1),
-                                 lambda i: F.col(chars).substr(i, F.lit(ORDERS)))).alias("run")
+    return F.explode(F.regexp_extract_all(chars, F.lit(f"(?s)(?=(.{{{ORDERS}}}))."), F.lit(1))).alias("run")
 
 
 def _differences(urls: DataFrame) -> DataFrame:
@@ -95,14 +94,17 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     for all; if they fit none, all are allowed.  Repeated rows give one result.
     """
     host, path = url_parts(F.col("url"))
-    urls = (pages.select("page_id", "url", host.alias("host"), path.alias("path"))
+    urls = (pages.select("page_id", "url", F.xxhash64("url").alias("url_hash"), host.alias("host"), path.alias("path"))
             .withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
             .withColumn("chars", _characters(F.coalesce("url", F.lit("")))))
     # The table of differences grows with the variety of URLs; stored, its size tells Spark how to join it.
     differences = store(_differences(urls.select("chars", F.col("fit.verdict").alias("verdict"))))
-    scores = store(urls.select("page_id", "url", "host", "path", "fit", _runs("chars"))
-                   .join(differences, "run")
-                   .groupBy("page_id", "url", "host", "path", "fit").agg(F.avg("difference").alias("score")))
+    # Characters carry a hash of their URL, so long URLs aren't repeated for each.
+    means = (urls.select("page_id", "url_hash", _runs("chars")).join(differences, "run")
+             .groupBy(F.col("page_id").alias("id"), F.col("url_hash").alias("hash")).agg(F.avg("difference").alias("score")))
+    scores = store(urls.select("page_id", "url", "url_hash", "host", "path", "fit").dropDuplicates(["page_id", "url_hash"])
+                   .join(means, F.col("page_id").eqNullSafe(F.col("id")) & (F.col("url_hash") == F.col("hash")))
+                   .select("page_id", "url", "host", "path", "fit", "score"))
     judged = F.when(F.col("score") >= _threshold(scores), "allow").otherwise("block")
     return scores.select("page_id", "url", "host", "path", F.col("fit.rule").alias("rule"),
                          F.coalesce("fit.verdict", judged).alias("verdict"), "score")

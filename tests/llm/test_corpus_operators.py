@@ -197,6 +197,21 @@ def test_url_scores_equal_plain_model(spark):
         for i, t in enumerate(padded)})
 
 
+def test_long_and_null_urls_are_judged_once(spark):
+    long = "http://a.com/" + "x1" * 100_000
+    urls = [(1, "http://b.org/abc"), (2, long), (2, long), (None, long), (None, None), (3, None)]
+    rows = judge_urls(spark.createDataFrame(urls, "page_id long, url string"), [("allow", "org/"), ("block", "a.com/x")]).collect()
+    assert sorted(((r.page_id or 0, r.url or "", r.rule) for r in rows), key=str) == sorted(
+        [(0, "", None), (0, long, "a.com/x"), (1, urls[0][1], "org/"), (2, long, "a.com/x"), (3, "", None)], key=str)
+
+
+def test_every_notice_of_a_long_text_is_found(spark):
+    sentences, rules = {"first": "You may copy this work.", "second": "Keep this notice."}, [("short", ["first"]), ("long", ["first", "second"])]
+    text = "You may copy this work.\nKeep this notice.\n\n" * 20_000 + "You may copy this work."  # made up for the test
+    row = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string"), sentences, rules, max_gap=0).first()
+    assert [n.license for n in row.notices] == ["long"] * 20_000 + ["short"]
+
+
 def test_licences_need_their_sentences_in_order(spark):
     texts = ["Intro. Released under the MIT License. Bye", None, "", "first one\nsecond one", "second one. first one."]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
