@@ -6,64 +6,99 @@ the user's earlier impressions and taps on the same offer and overall, and the
 tap rate of its slot and of its offer in earlier weeks.  A logistic regression
 learnt on the impressions before the newest week scores the newest week.
 
-All features come from weekly aggregates; cumulative sums run over a window
-per key ordered by week, which holds one row per week of that key.
+All impressions are shuffled once, by user, in one row for each day, slot and
+offer; a user's earlier impressions and taps then come from windows over these
+rows.  Past impressions that look alike to the model are counted together and
+learnt from with that count as weight, so only the newest week's impressions
+are stored one by one.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapline.functions.weeks import week_start
+from tapline.operators.skew import HEAVY_SHARE
 from tapline.operators.weeks import week_windows
+from tapline.sources import sinks
 from tapline.sources.tables import flat_events
 
 CLICK_KEYS = ["day", "position", "value_prop", "user_id"]
 
 
-def labelled_impressions(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every dated impression with its week and click label."""
-    prints = flat_events(tables["prints"]).where(F.col("day").isNotNull())
+def _gathered_by_user(rows: DataFrame) -> DataFrame:
+    """Rows added up by ``CLICK_KEYS``, with all of a user in one partition.
+
+    A heavy user's rows, and those without a user, are added up before they are
+    moved: few days, slots and offers remain of them.
+    """
+    most = int(2 / HEAVY_SHARE)
+    top = rows.agg(F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(user_id, {most}, {10 * most})").alias("top")).first()
+    heavy = [t["item"] for t in top["top"] or [] if t["item"] is not None and t["count"] > top["rows"] * HEAVY_SHARE]
+    is_heavy = F.col("user_id").isNull() | F.coalesce(F.col("user_id").isin(heavy), F.lit(False))
+
+    def added(df: DataFrame) -> DataFrame:
+        return df.groupBy(*CLICK_KEYS).agg(F.sum("n").alias("n"), F.max("tapped").alias("tapped"))
+
+    return added(rows.where(~is_heavy).unionByName(added(rows.where(is_heavy))).repartition("user_id"))
+
+
+def labelled_impressions(tables: dict[str, DataFrame], latest: dt.date) -> DataFrame:
+    """Dated impressions by day, slot, offer and user: their number ``n``, their
+    ``clicks`` before week ``latest``, and those of the user's earlier weeks,
+    on the same offer (``uo_n``, ``uo_c``) and overall (``u_n``, ``u_c``)."""
     has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in CLICK_KEYS])
-    tapped = (flat_events(tables["taps"]).where(has_key).select(*CLICK_KEYS).distinct()
-              .withColumn("clicked", F.lit(True)))
-    keyed = prints.where(has_key).join(tapped, CLICK_KEYS, "left")
-    unkeyed = prints.where(~has_key).withColumn("clicked", F.lit(None).cast("boolean"))
-    return (keyed.unionByName(unkeyed)
-            .select(*CLICK_KEYS, F.coalesce("clicked", F.lit(False)).alias("clicked"),
+    prints = (flat_events(tables["prints"]).where(F.col("day").isNotNull())
+              .select(*CLICK_KEYS, F.lit(1).cast("bigint").alias("n"), F.lit(False).alias("tapped")))
+    # Newest-week labels never feed a feature.
+    taps = (flat_events(tables["taps"]).where(has_key & (F.col("day") < F.lit(latest)))
+            .select(*CLICK_KEYS, F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("tapped")))
+    imps = (_gathered_by_user(prints.unionByName(taps)).where("n > 0")
+            .select(*CLICK_KEYS, "n", F.when(F.col("tapped"), F.col("n")).otherwise(0).alias("clicks"),
                     week_start(F.col("day")).alias("week")))
 
+    def earlier(keys: list[str], prefix: str) -> dict[str, Column]:
+        w = (Window.partitionBy(*keys).orderBy(F.unix_date("week"))
+             .rangeBetween(Window.unboundedPreceding, -1))
+        known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+        return {f"{prefix}_{short}": F.when(known, F.coalesce(F.sum(name).over(w), F.lit(0))).otherwise(0)
+                for short, name in (("n", "n"), ("c", "clicks"))}
+
+    return imps.withColumns(earlier(["user_id"], "u") | earlier(["user_id", "value_prop"], "uo"))
+
 
-def _prior(weekly: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+def _prior(stored: DataFrame, key: str, prefix: str) -> DataFrame:
     """Per key and week: impressions and clicks of all earlier weeks."""
-    w = Window.partitionBy(*keys).orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
-    return weekly.select(*keys, "week",
-                         F.coalesce(F.sum("n").over(w), F.lit(0)).alias(f"{prefix}_n"),
-                         F.coalesce(F.sum("c").over(w), F.lit(0)).alias(f"{prefix}_c"))
+    w = Window.partitionBy(key).orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    return (stored.groupBy(key, "week").agg(F.sum("n").alias("n"), F.sum("clicks").alias("c"))
+            .select(key, "week", F.sum("n").over(w).alias(f"{prefix}_n"), F.sum("c").over(w).alias(f"{prefix}_c")))
 
 
-def click_propensity(tables: dict[str, DataFrame]) -> DataFrame:
-    """Newest-week impressions with a tap-likelihood score in [0, 1]."""
+def click_propensity(tables: dict[str, DataFrame], path: str) -> DataFrame:
+    """Newest-week impressions with a tap-likelihood score in [0, 1]; the
+    described impressions are stored at ``path``."""
     latest = week_windows({"prints": (tables["prints"], "day")})["prints"].latest
     spark = tables["prints"].sparkSession
     if latest is None:
         return spark.createDataFrame([], "day date, position bigint, value_prop string, "
                                          "user_id bigint, score double")
-    imps = labelled_impressions(tables)
-    # Newest-week labels never feed a feature: zero them before aggregating.
-    lab = F.when(F.col("week") < F.lit(latest), F.col("clicked").cast("int")).otherwise(0)
-    base = imps.withColumn("lab", lab)
-    feats = base
-    for keys, prefix in ((["user_id", "value_prop"], "uo"), (["user_id"], "u"),
-                         (["position"], "p"), (["value_prop"], "o")):
-        weekly = base.groupBy(*keys, "week").agg(F.count(F.lit(1)).alias("n"),
-                                                F.sum("lab").alias("c"))
-        feats = feats.join(_prior(weekly, keys, prefix), [*keys, "week"], "left")
+    newest = F.col("week") == F.lit(latest)
+    alike = ["week", "position", "value_prop", "uo_n", "uo_c", "u_n", "u_c"]
+    stored = sinks.replace(
+        labelled_impressions(tables, latest)
+        .groupBy(*alike, F.when(newest, F.col("day")).alias("day"), F.when(newest, F.col("user_id")).alias("user_id"))
+        .agg(F.sum("n").alias("n"), F.sum("clicks").alias("clicks")), path)
+    # Slots and offers are few: their weekly figures are broadcast.
+    feats = stored
+    for key, prefix in (("position", "p"), ("value_prop", "o")):
+        feats = feats.join(F.broadcast(_prior(stored, key, prefix)), [key, "week"], "left")
 
     def rate(prefix: str, prior: float, weight: float = 5.0):
         return ((F.coalesce(F.col(f"{prefix}_c"), F.lit(0)) + prior * weight)
@@ -72,18 +107,21 @@ def click_propensity(tables: dict[str, DataFrame]) -> DataFrame:
     cols = {
         "uo_rate": rate("uo", 0.06), "u_rate": rate("u", 0.06),
         "p_rate": rate("p", 0.06, 50.0), "o_rate": rate("o", 0.06, 50.0),
-        "uo_seen": F.log1p(F.coalesce(F.col("uo_n"), F.lit(0)).cast("double")),
-        "u_seen": F.log1p(F.coalesce(F.col("u_n"), F.lit(0)).cast("double")),
+        "uo_seen": F.log1p(F.col("uo_n").cast("double")),
+        "u_seen": F.log1p(F.col("u_n").cast("double")),
     }
-    feats = feats.select(*CLICK_KEYS, "week", "clicked",
+    feats = feats.select(*CLICK_KEYS, "week", "n", "clicks",
                          *[c.cast("double").alias(n) for n, c in cols.items()])
     assembled = VectorAssembler(inputCols=list(cols), outputCol="features").transform(feats)
     # Weeks without any tap (a logging outage) carry no label information.
-    tapped_weeks = imps.where(F.col("clicked")).select("week").distinct()
-    train = (assembled.where(F.col("week") < F.lit(latest))
-             .join(F.broadcast(tapped_weeks), "week", "left_semi")
-             .withColumn("label", F.col("clicked").cast("double")))
-    model = LogisticRegression(maxIter=20, regParam=0.001).fit(train)
-    scored = model.transform(assembled.where(F.col("week") == F.lit(latest)))
-    from pyspark.ml.functions import vector_to_array
-    return scored.select(*CLICK_KEYS, vector_to_array("probability")[1].alias("score"))
+    tapped_weeks = stored.where("clicks > 0").select("week").distinct()
+    labels = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("clicks").alias("times")),
+                               F.struct(F.lit(0.0).alias("label"), (F.col("n") - F.col("clicks")).alias("times"))))
+    train = (assembled.where(~newest).join(F.broadcast(tapped_weeks), "week", "left_semi")
+             .select("features", labels.alias("l")).where("l.times > 0")
+             .select("features", "l.label", F.col("l.times").cast("double").alias("times")))
+    model = LogisticRegression(maxIter=20, regParam=0.001, weightCol="times").fit(train)
+    scored = model.transform(assembled.where(newest))
+    return (scored.select(*CLICK_KEYS, vector_to_array("probability")[1].alias("score"),
+                          F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
+            .drop("copy"))

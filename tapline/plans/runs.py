@@ -415,7 +415,7 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def click_propensity(spark: SparkSession, folder: str) -> DataFrame:
     from tapline.operators import propensity
-    return propensity.click_propensity(read_typed(spark, folder))
+    return propensity.click_propensity(read_typed(spark, folder), f"{output_root(spark)}/click_propensity")
 
 
 def streaming_weekly_counts(spark: SparkSession, folder: str) -> DataFrame:
