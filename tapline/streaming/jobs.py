@@ -2,10 +2,10 @@
 
 Two patterns are used:
 
-* Aggregates (weekly counts, offer summary) keep one stateful aggregation at
-  the finest grain the figures need, with no watermark so late rows always
-  update old weeks.  Each micro-batch publishes the grain table, and the final
-  figures are a small aggregation over it.
+* Aggregates (weekly counts, offer summary) add up each micro-batch at the
+  finest grain the figures need and append it to a store partitioned by batch
+  id.  The final figures are an aggregation over the store, so late rows always
+  update old weeks, and no task holds the groups of all batches in memory.
 * Jobs whose result depends on the whole input (features, file reports,
   header-bound CSV lines) append each micro-batch to a store partitioned by
   batch id (rewriting a batch replaces it, so a retried batch is idempotent)
@@ -57,11 +57,13 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return q
 
 
-def _publish_complete(grain: DataFrame, out: str, checkpoint: str):
-    """Run a complete-mode aggregation, replacing ``out`` every micro-batch."""
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
-    return _run(grain.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+def _stored_grain(rows: DataFrame, add_up, root: str) -> DataFrame:
+    """``add_up`` of each micro-batch, from all batches so far.  A group has a row
+    for each batch that brought some of it; a batch that is run again replaces its own."""
+    store = f"{root}/grain_batches"
+    _run(rows.writeStream.foreachBatch(lambda batch, batch_id: _store_batch(add_up(batch), store, batch_id)),
+         f"{root}/batches_checkpoint")
+    return rows.sparkSession.read.schema(add_up(rows).schema).parquet(store)  # also if no rows came
 
 
 def streaming_weekly_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,11 +71,9 @@ def streaming_weekly_counts(spark: SparkSession, folder: str) -> DataFrame:
     current as rows stream in (late rows update their week)."""
     root = _root(spark, "weekly_counts", folder)
     rows = stream_activity(spark, folder)
-    grain = (rows.groupBy("table_name", week_start(F.col("day")).alias("week_start"),
-                          "user_id", "day")
-             .agg(F.count(F.lit(1)).alias("n")))
-    _publish_complete(grain, f"{root}/grain", f"{root}/checkpoint")
-    g = spark.read.parquet(f"{root}/grain")
+    g = _stored_grain(rows, lambda batch: (
+        batch.groupBy("table_name", week_start(F.col("day")).alias("week_start"), "user_id", "day")
+        .agg(F.count(F.lit(1)).alias("n"))), root)
     return (g.groupBy("table_name", "week_start")
             .agg(F.sum("n").cast("bigint").alias("rows"),
                  F.count_distinct("user_id").cast("bigint").alias("users"),
@@ -85,12 +85,10 @@ def streaming_offer_week_summary(spark: SparkSession, folder: str) -> DataFrame:
     kept current as rows stream in."""
     root = _root(spark, "offer_week_summary", folder)
     rows = stream_activity(spark, folder).where(F.col("day").isNotNull())
-    grain = (rows.groupBy("value_prop", week_start(F.col("day")).alias("week_start"),
-                          "table_name", "user_id")
-             .agg(F.count(F.lit(1)).alias("n"),
-                  F.sum(F.col("total").try_cast("decimal(20,2)")).alias("amount")))
-    _publish_complete(grain, f"{root}/grain", f"{root}/checkpoint")
-    g = spark.read.parquet(f"{root}/grain")
+    g = _stored_grain(rows, lambda batch: (
+        batch.groupBy("value_prop", week_start(F.col("day")).alias("week_start"), "table_name", "user_id")
+        .agg(F.count(F.lit(1)).alias("n"),
+             F.sum(F.col("total").try_cast("decimal(20,2)")).alias("amount"))), root)
     is_p = F.col("table_name") == "prints"
     out = (g.groupBy("value_prop", "week_start")
            .agg(F.sum(F.when(is_p, F.col("n")).otherwise(0)).cast("bigint").alias("prints"),
