@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapline.operators.features import FEATURE_COLUMNS
+from tapline.sources import sinks
 
 WEEK = ["anchor_week", "feature"]
 SPAN = 1000  # neighbouring values summed together before sums run over all values
@@ -17,18 +18,28 @@ def _share_below(column: str, below: str, all_rows: str) -> Column:
     return (F.col(below) + F.sum(column).over(own)) / F.col(all_rows)
 
 
-def feature_drift(features: DataFrame) -> DataFrame:
+def _value_counts(features: DataFrame) -> DataFrame:
+    """Rows of each week with each value of each feature.  Rows with equal features
+    are counted before they are split into five."""
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("bigint").alias("value"))
+                                 for c in FEATURE_COLUMNS])).alias("f")
+    return (features.groupBy("anchor_week", *FEATURE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+            .select("anchor_week", values, "n").select("anchor_week", "f.*", "n")
+            .groupBy(*WEEK, "value").agg(F.sum("n").alias("n")))
+
+
+def feature_drift(features: DataFrame, path: str | None = None) -> DataFrame:
     """Each week's features against those of the latest earlier week that has any.
 
-    ``features`` holds the feature columns of several anchor weeks and is read
-    more than once, so it should be stored.  ``distance`` is the largest gap
+    ``features`` holds the feature columns of several anchor weeks.  With a
+    ``path`` it is read once and its counts are stored there, otherwise it is read
+    again for each use of them.  ``distance`` is the largest gap
     between the two cumulative distributions (the Kolmogorov-Smirnov distance),
     from 0 for equal ones to 1 for separate ones.  A flag counts as 1 or 0.
     """
-    values = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("bigint").alias("value"))
-                                 for c in FEATURE_COLUMNS])).alias("f")
-    counts = (features.select("anchor_week", values).select("anchor_week", "f.*")
-              .groupBy(*WEEK, "value").agg(F.count(F.lit(1)).alias("n")))
+    counts = _value_counts(features)
+    if path:
+        counts = sinks.replace(counts, path)
     earlier = Window.partitionBy("feature").orderBy("anchor_week")  # one row for each week
     weeks = (counts.groupBy(*WEEK)
              .agg(F.sum("n").alias("rows"), F.sum(F.col("n").cast("decimal(19,0)") * F.col("value")).alias("total"))

@@ -44,7 +44,7 @@ def feature_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Change of each feature's distribution from week to week, over the stored backfill."""
-    return drift.feature_drift(feature_backfill(spark, folder))
+    return drift.feature_drift(feature_backfill(spark, folder), f"{output_root(spark)}/feature_values")
 
 
 def payment_attribution(spark: SparkSession, folder: str, days: int = 21) -> DataFrame:

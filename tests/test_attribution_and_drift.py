@@ -58,6 +58,16 @@ def test_distance_between_weeks(spark):
     assert feature_drift(df.where(F.col("anchor_week") == DAY)).count() == 0
 
 
+def test_drift_reads_features_once(spark, tmp_path):
+    rows = [(_day(7 * (i % 3)), i % 5, i % 2, i % 2 > 0, 0, i % 4) for i in range(600)]
+    df = spark.createDataFrame(rows, "anchor_week date, cantidad_vistas bigint, cantidad_taps bigint, "
+                                     "hizo_click boolean, cantidad_pagos bigint, total_pagos bigint")
+    features = sinks.replace(df, str(tmp_path / "features"))
+    drift = feature_drift(features, str(tmp_path / "values"))
+    assert {file.split("/")[-2] for file in drift.inputFiles()} == {"values"}
+    assert sorted(drift.collect()) == sorted(feature_drift(features).collect())
+
+
 def test_lines_of_each_file_are_accounted_for(spark, tmp_path):
     # Landed lines made up for the test: five weeks of impressions, one bad and one undated line.
     lines = [f'{{"day": "{_day(7 * i)}", "user_id": 1}}' for i in range(5)]
