@@ -156,6 +156,21 @@ def test_kinds_of_text_sharpen_scores(spark):
     assert all(by_kind[i].score > by_kind[i].base_score for i in held_out)
 
 
+def test_known_words_score_by_the_words_before_them(spark):
+    rng = random.Random(6)
+    follows = [f"w{i}" for i in range(60)]
+    rows = []
+    for i in range(150):
+        begin = rng.randrange(60)
+        rows.append((i, " ".join(follows[(begin + k) % 60] for k in range(60))))
+    shuffled = rng.sample(follows, 60)
+    rows += [(200, " ".join(follows)), (201, " ".join(shuffled))]
+    out = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 200).collect()}
+    assert out[200].n_known == out[201].n_known == 61
+    assert out[200].base_score == pytest.approx(out[201].base_score)
+    assert out[200].score > out[201].score + 30
+
+
 def test_every_letter_of_a_long_word_counts(spark):
     rng = random.Random(9)
     letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
