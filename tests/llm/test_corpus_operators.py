@@ -6,12 +6,13 @@ import textwrap
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tapline.llm.chat_format import rotate_perspectives
 from tapline.llm.decontamination import find_benchmark_passages
-from tapline.llm.jaccard_join import similar_groups
+from tapline.llm.jaccard_join import _join_groups, similar_groups
 from tapline.llm.language_model import score_texts
 from tapline.llm.license_scan import SENTENCES, scan_licenses
 from tapline.llm.line_dedup import drop_repeated_passages
@@ -65,6 +66,17 @@ def test_similar_groups_equal_all_pairs(docs, no_docs):
     assert similar_groups(no_docs).count() == 0
 
 
+def test_links_grow_with_documents_not_pairs():
+    same = np.arange(100, dtype=np.uint64).tobytes()
+    other = np.arange(100, 200, dtype=np.uint64).tobytes()  # its bitmap is the same
+    rows = [(bucket, 0, 0, i, 100, i, b"\xff" * 256, other if i == 50 else same) for bucket in (1, 2) for i in range(60)]
+    names = ["bucket", "part", "side", "rep", "n", "component", "bits", "data"]
+    batch = pa.record_batch(dict(zip(names, map(list, zip(*rows)))))
+    links = [pair for out in _join_groups(80)(iter([batch])) for pair in zip(out["a"].to_pylist(), out["b"].to_pylist())]
+    assert len(links) == 58
+    assert {i for pair in links for i in pair} == set(range(60)) - {50}
+
+
 def test_benchmark_passages_equal_plain_search(spark, docs, no_docs):
     texts = _texts()
     items = [(1, " ".join(texts[3].split()[:14])), (2, "one"), (3, None), (None, "ONE!"), (5, "w1 w2"), (6, "?")]
