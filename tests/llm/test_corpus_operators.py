@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tapline.llm.chat_format import rotate_perspectives
 from tapline.llm.decontamination import find_benchmark_passages
 from tapline.llm.jaccard_join import _join_groups, similar_groups
-from tapline.llm.language_model import score_texts
+from tapline.llm.language_model import PART, _counted, score_texts
 from tapline.llm.license_scan import SENTENCES, scan_licenses
 from tapline.llm.line_dedup import drop_repeated_passages
 from tapline.llm.nearest_vectors import nearest_vectors
@@ -183,6 +183,16 @@ def test_known_words_score_by_the_words_before_them(spark):
     assert out[200].score > out[201].score + 30
 
 
+def test_count_tables_do_not_grow_with_files(spark):
+    def count(batches):
+        rows = sum(batch.num_rows for batch in batches)
+        yield pa.record_batch({"part": [0], "counts": [np.array([rows, 1] + [0] * (PART - 2)).tobytes()]})
+
+    rows, tables = _counted(spark.range(1000).repartition(200), count, 1, 15)[0, :2]
+    assert rows == 1000
+    assert tables <= 2 * spark.sparkContext.defaultParallelism < 200
+
+
 def test_every_letter_of_a_long_word_counts(spark):
     rng = random.Random(9)
     letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
