@@ -19,6 +19,7 @@ from tapline.llm.line_dedup import drop_repeated_passages
 from tapline.llm.nearest_vectors import nearest_vectors
 from tapline.llm.quality_classifier import quality_score, train_quality
 from tapline.llm.queries import mixed_corpus
+from tapline.llm.shared_tables import BATCH_ROWS, TEXTS_IN_BATCH, summary
 from tapline.llm.source_mixing import leaf_budgets, mix_sources
 from tapline.llm.url_filter import judge_urls
 
@@ -77,6 +78,17 @@ def test_links_grow_with_documents_not_pairs():
     assert {i for pair in links for i in pair} == set(range(60)) - {50}
 
 
+def test_summaries_read_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [batch.num_rows]})
+
+    usual = spark.conf.get(BATCH_ROWS)
+    rows = summary(spark.range(7000).coalesce(1).mapInArrow(sizes, "rows long"))["rows"].to_pylist()
+    assert sum(rows) == 7000 and max(rows) <= TEXTS_IN_BATCH
+    assert spark.conf.get(BATCH_ROWS) == usual
+
+
 def test_benchmark_passages_equal_plain_search(spark, docs, no_docs):
     texts = _texts()
     items = [(1, " ".join(texts[3].split()[:14])), (2, "one"), (3, None), (None, "ONE!"), (5, "w1 w2"), (6, "?")]
