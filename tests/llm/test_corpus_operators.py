@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tapline.llm import jaccard_join
 from tapline.llm.chat_format import rotate_perspectives
 from tapline.llm.decontamination import find_benchmark_passages
 from tapline.llm.jaccard_join import _join_groups, similar_groups
@@ -78,6 +79,14 @@ def test_links_grow_with_documents_not_pairs():
     assert {i for pair in links for i in pair} == set(range(60)) - {50}
 
 
+def test_sets_are_made_once_for_each_text(docs, monkeypatch, capsys):
+    monkeypatch.setattr(jaccard_join, "store", lambda df: df)
+    sets = jaccard_join._sets(docs.select(F.col("doc_id").alias("id")).where("id in (0, 1)"), docs, 3, True)
+    sets.where("n is not null").explain()
+    assert len(re.findall("ArrowEvalPython|MapInArrow", capsys.readouterr().out)) == 1
+    assert {0, 1} <= {r.doc_id for r in sets.collect()}
+
+
 def test_summaries_read_texts_in_small_batches(spark):
     def sizes(batches):
         for batch in batches:
