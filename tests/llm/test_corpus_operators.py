@@ -87,6 +87,26 @@ def test_sets_are_made_once_for_each_text(docs, monkeypatch, capsys):
     assert {0, 1} <= {r.doc_id for r in sets.collect()}
 
 
+def test_whole_sets_travel_once(spark, monkeypatch):
+    """Near copies in different groups, made up for the test, that share several n-grams."""
+    def received(percent):
+        def rows(batches):
+            for batch in batches:
+                yield pa.record_batch({"a": batch["rep"], "b": batch["rep"]})
+        return rows
+
+    monkeypatch.setattr(jaccard_join, "_join_groups", received)
+    words = [f"w{i}" for i in range(200)]
+    texts = {1: words, 2: [*words, "x"], 3: [*words, "y"], 4: [f"v{i}" for i in range(200)]}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id bigint, text string")
+    shared = spark.createDataFrame([(g, i) for g, ids in enumerate([(1, 2), (1, 2, 3), (1, 3, 4), (2, 4)]) for i in ids], "ngram bigint, rep bigint")
+    # Short bitmaps that rule nothing out, as those of long texts.
+    reps = spark.createDataFrame([(i, 200, b"\xff" * 256) for i in texts], "rep bigint, n bigint, bits binary")
+    groups = spark.createDataFrame([], "node bigint, component bigint")
+    out = jaccard_join._remaining_links(shared, reps, groups, docs, 3, 80)
+    assert sorted(r.a for r in out.collect()) == [1, 2, 3]
+
+
 def test_summaries_read_texts_in_small_batches(spark):
     def sizes(batches):
         for batch in batches:
